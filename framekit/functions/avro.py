@@ -119,12 +119,26 @@ def decode_avro(
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         if expr is None:
             expr = F.lit(None).cast(target)
-        out[f"{prefix}{rf.name}"] = F.when(F.col(err).isNull() & b.isNotNull(), expr).cast(target)
+        out[f"{prefix}{rf.name}"] = fence(F.when(F.col(err).isNull() & b.isNotNull(), expr).cast(target))
+    out[err] = fence(F.col(err))
     df = df.withColumns(out)
     scratch = [c for c in df.columns if c.startswith(f"__{prefix}")]
     return df.drop(*scratch)
 
 
+def fence(c: Column) -> Column:
+    """Return ``c`` unchanged, behind a cheap non-deterministic guard.
+
+    The decoder is a chain of projections whose columns each refer to the
+    previous step several times. Catalyst pushes a filter on a decoded column
+    down through projections by inlining their expressions, which would
+    multiply at every step; it never pushes a predicate through a projection
+    holding a non-deterministic expression, so the guard keeps filters above
+    the decoder. ``spark_partition_id() >= 0`` is always true.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), c)
+
+
 def _wcol(prefix: str, wid: int, name: str) -> str:
     return f"__{prefix}w{wid}_{name}"
 
