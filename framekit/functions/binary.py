@@ -166,7 +166,7 @@ def varint_bytes(z: Column, max_bytes: int = 10) -> Column:
     parts = []
     for i in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0) if i + 1 < max_bytes else F.lit(False)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         h = F.lpad(F.hex(byte), 2, "0")
         parts.append(h if i == 0 else F.when(rest != F.lit(0), h))
