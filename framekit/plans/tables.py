@@ -19,18 +19,24 @@ def drop_replayed_records(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_records(C.avro_topic(spark, base)).select(*ENVELOPE_COLUMNS)
 
 
-def latest_per_key(df: DataFrame) -> DataFrame:
-    """The latest record (greatest offset) of each (partition, key); a
-    tombstone deletes the key. A hot key costs one partial row per task."""
+def latest_per_key_winners(df: DataFrame) -> DataFrame:
+    """The record with the greatest offset of each (partition, key),
+    tombstones included. Applying it to its own output changes nothing, so
+    per-batch winners merge into the winners of the whole stream. A hot key
+    costs one partial row per task."""
     latest = F.max(F.struct("offset", "value", "timestamp"))
     return (
         df.filter(F.col("key").isNotNull())
         .groupBy("partition", "key").agg(latest.alias("__l"))
         .select("partition", "key", "__l.offset", "__l.value", "__l.timestamp")
-        .filter(F.col("value").isNotNull())
     )
 
 
+def latest_per_key(df: DataFrame) -> DataFrame:
+    """The latest value of each (partition, key); a tombstone deletes the key."""
+    return latest_per_key_winners(df).filter(F.col("value").isNotNull())
+
+
 def latest_value_per_key(spark: SparkSession, base: str) -> DataFrame:
     """A compacted view of the ingested topic: the latest value per key and
     partition."""
@@ -47,16 +53,20 @@ def profile_events(decoded: DataFrame) -> DataFrame:
         "timestamp", "partition", "offset", (~sets).alias("deleted"), "first_name", "last_name", "tier")
 
 
-def latest_profiles(events: DataFrame) -> DataFrame:
-    """The winning event per customer: greatest (timestamp, partition,
-    offset); customers whose winner is a delete give no row."""
+def profile_winners(events: DataFrame) -> DataFrame:
+    """The winning event per customer, deletes included: greatest
+    (timestamp, partition, offset). Idempotent, so batch winners merge."""
     win = F.max(F.struct("timestamp", "partition", "offset", "deleted", "first_name", "last_name", "tier"))
-    return (
-        events.groupBy("customer_id").agg(win.alias("__w"))
-        .filter(~F.col("__w.deleted"))
-        .select("customer_id", "__w.first_name", "__w.last_name", "__w.tier",
-                F.col("__w.timestamp").alias("updated_at"), "__w.partition", "__w.offset")
-    )
+    return events.groupBy("customer_id").agg(win.alias("__w")).select(
+        "customer_id", "__w.timestamp", "__w.partition", "__w.offset", "__w.deleted",
+        "__w.first_name", "__w.last_name", "__w.tier")
+
+
+def latest_profiles(events: DataFrame) -> DataFrame:
+    """Customers whose winning event is not a delete, with that event's names
+    and tier."""
+    return profile_winners(events).filter(~F.col("deleted")).select(
+        "customer_id", "first_name", "last_name", "tier", F.col("timestamp").alias("updated_at"), "partition", "offset")
 
 
 def upsert_customer_profiles(spark: SparkSession, base: str) -> DataFrame:
