@@ -153,5 +153,11 @@ def test_ingest_stream_matches_batch_and_quarantines(spark, tables, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert topic.count() == want.count()
     assert quarantined.count() + want.count() == bound.count()
-    # The counter continues across batches: offsets are 1..N, each once.
-    assert sorted(r.offset for r in topic.select("offset").collect()) == list(range(1, want.count() + 1))
+    # The counter continues across batches: every bound request takes one of
+    # 1..N once; records rejected for a null field leave their number unused.
+    numbered = bound.filter("error is null").count()
+    offsets = [r.offset for r in topic.select("offset").collect()]
+    assert len(set(offsets)) == len(offsets)
+    assert min(offsets) >= 1 and max(offsets) <= numbered
+    counts = spark.read.parquet(os.path.join(out, "counts"))
+    assert counts.agg(F.sum("requests")).first()[0] == numbered
