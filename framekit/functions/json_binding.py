@@ -17,9 +17,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .fence import fence
+
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -97,22 +99,39 @@ def json_shape(text: Column) -> tuple[Column, Column, Column]:
     return is_json, keys, keys.isNotNull()
 
 
-def bind_fields(text: Column, schema: JsonRecordSchema, *, allow_extra: bool, shape_error: tuple[str, str], field_error: str):
+def _staged(df: DataFrame, text: Column, schema: JsonRecordSchema, prefix: str) -> DataFrame:
+    """Parse once per row, then classify each field, as separate projections
+    so that the parse is not repeated in every branch that reads it."""
+    is_json, keys, _ = json_shape(text)
+    df = df.withColumns({
+        f"{prefix}__v": _parsed(text, schema),
+        f"{prefix}__keys": keys,
+        f"{prefix}__json": is_json,
+    })
+    return df.withColumns({f"{prefix}__k_{f.name}": _kind(F.col(f"{prefix}__v").getField(f.name)) for f in schema.fields})
+
+
+def _scratch(df: DataFrame, prefix: str) -> list[str]:
+    return [c for c in df.columns if c.startswith(f"{prefix}__")]
+
+
+def bind_json(df: DataFrame, text: Column, schema: JsonRecordSchema, *, allow_extra: bool,
+              shape_error: tuple[str, str], field_error: str, prefix: str = "") -> DataFrame:
     """Bind JSON text to the schema's fields.
 
-    Returns ``(values, error)``: a dict of field Columns (null when error is
-    set) and an error Column: ``shape_error[0]`` for text that is not JSON,
-    ``shape_error[1]`` for JSON that is not an object, ``field_error`` for a
-    field that cannot be bound (or an unknown field when ``allow_extra`` is
-    False); null otherwise.
+    Adds one column per field, named ``{prefix}{field}`` (null when the error
+    is set), and ``{prefix}bind_error``: ``shape_error[0]`` for text that is
+    not JSON, ``shape_error[1]`` for JSON that is not an object,
+    ``field_error`` for a field that cannot be bound (or an unknown field when
+    ``allow_extra`` is False); null otherwise.
     """
-    is_json, keys, is_object = json_shape(text)
-    v = _parsed(text, schema)
+    df = _staged(df, text, schema, prefix)
+    v, keys = F.col(f"{prefix}__v"), F.col(f"{prefix}__keys")
     bad = F.lit(False)
     values = {}
     for f in schema.fields:
         fv = v.getField(f.name)
-        k = _kind(fv)
+        k = F.col(f"{prefix}__k_{f.name}")
         if f.kind == "integer":
             as_num = F.try_variant_get(fv, "$", "int")
             txt = fv.cast("string")
@@ -124,7 +143,9 @@ def bind_fields(text: Column, schema: JsonRecordSchema, *, allow_extra: bool, sh
                 .when(k.isin("integer", "decimal", "double"), as_num)
                 .when(k == "string", as_text)
             )
-            ok = k.isin("absent", "null") | (k.isin("integer", "decimal", "double", "string") & val.isNotNull())
+            values[f"{prefix}__b_{f.name}"] = val
+            val_col = F.col(f"{prefix}__b_{f.name}")
+            ok = k.isin("absent", "null") | (k.isin("integer", "decimal", "double", "string") & val_col.isNotNull())
         else:
             default = F.lit(f.default).cast("string") if f.has_default else F.lit(None).cast("string")
             val = (
@@ -133,30 +154,36 @@ def bind_fields(text: Column, schema: JsonRecordSchema, *, allow_extra: bool, sh
                 .when(k == "string", fv.cast("string"))
                 .when(k.isin("integer", "decimal", "double", "boolean"), F.to_json(fv))
             )
+            values[f"{prefix}__b_{f.name}"] = val
             ok = ~k.isin("object", "array", "other")
         bad = bad | ~ok
-        values[f.name] = val
     if not allow_extra:
         extra = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in schema.names]))) > 0
         bad = bad | extra
+    df = df.withColumns(values)
+    # ``ok`` above refers to the bound integer columns, so it is evaluated
+    # after them, in its own projection.
     error = (
-        F.when(~is_json, F.lit(shape_error[0]))
-        .when(~is_object, F.lit(shape_error[1]))
+        F.when(~F.col(f"{prefix}__json"), F.lit(shape_error[0]))
+        .when(keys.isNull(), F.lit(shape_error[1]))
         .when(bad, F.lit(field_error))
     )
-    return {n: F.when(error.isNull(), c) for n, c in values.items()}, error
-
-
-def contract_violations(text: Column, schema: JsonRecordSchema) -> Column:
-    """Sorted distinct violations of JSON text against the schema: malformed,
-    not_object, missing:F, wrong_type:F, extra:F. Null never has the right
-    type; an integer is a number without a fractional part."""
-    is_json, keys, is_object = json_shape(text)
-    v = _parsed(text, schema)
+    df = df.withColumn(f"{prefix}bind_error", fence(error))
+    out = {f"{prefix}{f.name}": fence(F.when(F.col(f"{prefix}bind_error").isNull(), F.col(f"{prefix}__b_{f.name}"))) for f in schema.fields}
+    return df.withColumns(out).drop(*_scratch(df, prefix))
+
+
+def json_violations(df: DataFrame, text: Column, schema: JsonRecordSchema, prefix: str = "") -> DataFrame:
+    """Add ``{prefix}violations``: sorted distinct violations of JSON text
+    against the schema: malformed, not_object, missing:F, wrong_type:F,
+    extra:F. Null never has the right type; an integer is a number without a
+    fractional part."""
+    df = _staged(df, text, schema, prefix)
+    v, keys = F.col(f"{prefix}__v"), F.col(f"{prefix}__keys")
     items = []
     for f in schema.fields:
         fv = v.getField(f.name)
-        k = _kind(fv)
+        k = F.col(f"{prefix}__k_{f.name}")
         if f.kind == "integer":
             dec_txt = fv.cast("string")
             whole_dec = ~dec_txt.contains(".") | dec_txt.rlike(r"\.0*$")
@@ -181,8 +208,10 @@ def contract_violations(text: Column, schema: JsonRecordSchema) -> Column:
         )
         base = F.concat(base, extras)
     found = F.array_sort(F.array_distinct(base))
-    return (
-        F.when(~is_json, F.array(F.lit("malformed")))
-        .when(~is_object, F.array(F.lit("not_object")))
+    result = (
+        F.when(~F.col(f"{prefix}__json"), F.array(F.lit("malformed")))
+        .when(keys.isNull(), F.array(F.lit("not_object")))
         .otherwise(found)
     )
+    df = df.withColumn(f"{prefix}violations", fence(result))
+    return df.drop(*_scratch(df, prefix))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import binary as B
 from ..functions.avro import decode_avro
 from ..functions.avro_schema import Primitive
-from ..functions.json_binding import bind_fields, contract_violations
+from ..functions.json_binding import bind_json, json_violations
 from ..sources.catalog import SchemaCatalog
 
 DECODE_ERRORS = ("short_frame", "bad_magic", "unknown_schema", "incompatible_schema", "bad_payload")
@@ -66,20 +66,24 @@ def decode_json_column(df: DataFrame, catalog: SchemaCatalog, col: str, subject:
     """
     schema = catalog.json_schema(catalog.resolve(subject, version).schema_id)
     b = F.col(col)
-    status = B.frame_status(b, catalog.json_ids())
-    payload = B.frame_payload(b)
-    text = payload.cast("string")
-    values, bind_error = bind_fields(
-        text, schema, allow_extra=False,
-        shape_error=("bad_payload", "bad_payload"), field_error="bad_payload",
+    tmp, txt = f"__{prefix}jstatus", f"__{prefix}jtext"
+    df = df.withColumns({
+        f"{prefix}schema_id": B.frame_schema_id(b),
+        tmp: B.frame_status(b, catalog.json_ids()),
+        txt: B.frame_payload(b).cast("string"),
+    })
+    live = b.isNotNull() & F.col(tmp).isNull()
+    df = bind_json(df, F.when(live, F.col(txt)), schema, allow_extra=False,
+                   shape_error=("bad_payload", "bad_payload"), field_error="bad_payload", prefix=f"__{prefix}j_")
+    error = F.coalesce(
+        F.col(tmp),
+        F.when(live & ~F.is_valid_utf8(F.col(txt)), F.lit("bad_payload")),
+        F.when(live, F.col(f"__{prefix}j_bind_error")),
     )
-    utf8_ok = F.is_valid_utf8(text)
-    error = F.coalesce(status, F.when(b.isNotNull() & ~utf8_ok, F.lit("bad_payload")), F.when(b.isNotNull(), bind_error))
-    tmp = f"__{prefix}jerr"
-    df = df.withColumns({f"{prefix}schema_id": B.frame_schema_id(b), tmp: error})
-    out = {f"{prefix}{n}": F.when(F.col(tmp).isNull() & b.isNotNull(), v) for n, v in values.items()}
-    out[f"{prefix}error"] = F.col(tmp)
-    return df.withColumns(out).drop(tmp)
+    df = df.withColumn(f"{prefix}error", error)
+    out = {f"{prefix}{f.name}": F.when(F.col(f"{prefix}error").isNull() & live, F.col(f"__{prefix}j_{f.name}")) for f in schema.fields}
+    df = df.withColumns(out)
+    return df.drop(*[c for c in df.columns if c.startswith(f"__{prefix}j")])
 
 
 def json_contract_column(df: DataFrame, catalog: SchemaCatalog, col: str, subject: str) -> DataFrame:
@@ -91,9 +95,10 @@ def json_contract_column(df: DataFrame, catalog: SchemaCatalog, col: str, subjec
     schema = catalog.json_schema(catalog.resolve(subject).schema_id)
     b = F.col(col)
     framed = b.isNotNull() & B.frame_status(b, catalog.json_ids()).isNull()
-    text = B.frame_payload(b).cast("string")
-    v = F.when(F.is_valid_utf8(text), contract_violations(text, schema)).otherwise(F.array(F.lit("malformed")))
-    return df.filter(framed).withColumn("violations", v).withColumn("valid", F.size("violations") == 0)
+    df = df.filter(framed).withColumn("__ctext", B.frame_payload(b).cast("string"))
+    df = json_violations(df, F.col("__ctext"), schema, prefix="__c_")
+    v = F.when(F.is_valid_utf8(F.col("__ctext")), F.col("__c_violations")).otherwise(F.array(F.lit("malformed")))
+    return df.withColumn("violations", v).withColumn("valid", F.size("violations") == 0).drop("__ctext", "__c_violations")
 
 
 def dedupe_records(df: DataFrame, keys=("topic", "partition", "offset")) -> DataFrame:

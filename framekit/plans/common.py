@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import spread, tune_session
 from ..sources import load_catalog, read_archive, read_commits, read_requests, table_path
 from ..sources.catalog import SchemaCatalog
 
@@ -33,21 +34,23 @@ def value_subject(topic: str) -> str:
 
 
 def catalog(spark: SparkSession, base: str) -> SchemaCatalog:
+    tune_session(spark)
     return load_catalog(spark, table_path(base, CATALOG_TABLE))
 
 
 def avro_topic(spark: SparkSession, base: str) -> DataFrame:
     """The archive of the ingested topic (Avro values, string keys)."""
-    return read_archive(spark, table_path(base, AVRO_TOPIC_TABLE))
+    return spread(read_archive(spark, table_path(base, AVRO_TOPIC_TABLE)))
 
 
 def json_topic(spark: SparkSession, base: str) -> DataFrame:
     """The archive of the transcoded topic (JSON values, Avro record keys)."""
-    return read_archive(spark, table_path(base, JSON_TOPIC_TABLE))
+    return spread(read_archive(spark, table_path(base, JSON_TOPIC_TABLE)))
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
-    return read_requests(spark, table_path(base, REQUESTS_TABLE))
+    tune_session(spark)
+    return spread(read_requests(spark, table_path(base, REQUESTS_TABLE)))
 
 
 def commits(spark: SparkSession, base: str) -> DataFrame:
