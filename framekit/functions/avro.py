@@ -229,6 +229,19 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _zigzag_varint(n: int) -> bytes:
+    """Varint bytes of a small constant (a union branch index)."""
+    z = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while True:
+        if z >> 7:
+            out.append((z & 0x7F) | 0x80)
+            z >>= 7
+        else:
+            out.append(z)
+            return bytes(out)
+
+
 def encode_field(value: Column, t) -> Column:
     """Avro binary of one field value of type ``t`` (null in a non-null type
     gives null, which the caller reports)."""
@@ -238,39 +251,69 @@ def encode_field(value: Column, t) -> Column:
         if len(others) != 1:
             raise NotImplementedError("unions of several non-null types")
         k, bt = others[0]
-        some = F.concat(B.avro_int_bytes(F.lit(k)), encode_field(value, bt))
+        some = F.concat(F.lit(bytearray(_zigzag_varint(k))), encode_field(value, bt))
         if null_idx is None:
             return some
-        return F.when(value.isNull(), B.avro_int_bytes(F.lit(null_idx))).otherwise(some)
+        return F.when(value.isNull(), F.lit(bytearray(_zigzag_varint(null_idx)))).otherwise(some)
     name = t.name
     if name == "null":
         return F.lit(bytearray())
-    if name in ("int", "long"):
-        return B.avro_int_bytes(value)
+    if name == "int":
+        return B.avro_int_bytes(value, 5)
+    if name == "long":
+        return B.avro_int_bytes(value, 10)
     if name == "string":
         return B.avro_string_bytes(value.cast("string"))
     if name == "bytes":
-        return F.concat(B.avro_int_bytes(F.octet_length(value)), value)
+        return F.concat(B.avro_int_bytes(F.octet_length(value), 5), value)
     if name == "boolean":
         return F.when(value, F.lit(bytearray(b"\x01"))).when(~value, F.lit(bytearray(b"\x00")))
     raise NotImplementedError(f"Avro type {name} is not supported by the expression encoder")
 
 
 def encode_avro(values: dict[str, Column], schema, schema_id: int) -> tuple[Column, Column]:
-    """Framed Avro bytes of a record (or bare primitive) under ``schema_id``.
-
-    ``values`` maps field names to Columns. Returns ``(bytes, null_field)``:
-    bytes are null and ``null_field`` true when a non-null field holds null.
-    """
+    """Framed Avro bytes of a record (or bare primitive) under ``schema_id``,
+    as one expression. ``values`` maps field names to Columns. Returns
+    ``(bytes, null_field)``: bytes are null and ``null_field`` true when a
+    non-null field holds null. Prefer ``with_avro`` for wide records."""
     parts = [B.header_lit(schema_id)]
     nulls = []
     for f in _fields_of(schema):
         v = values[f.name]
         parts.append(encode_field(v, f.type))
-        nullable = isinstance(f.type, Union) and any(_is_null(b) for b in f.type.branches)
-        if not nullable and not _is_null(f.type):
+        if not _nullable(f.type):
             nulls.append(v.isNull())
     any_null = F.lit(False)
     for n in nulls:
         any_null = any_null | n
     return F.when(~any_null, F.concat(*parts)), any_null
+
+
+def _nullable(t) -> bool:
+    return _is_null(t) or (isinstance(t, Union) and any(_is_null(b) for b in t.branches))
+
+
+def with_avro(df: DataFrame, out: str, values: dict[str, Column], schema, schema_id: int) -> DataFrame:
+    """Add ``out``: framed Avro bytes of a record under ``schema_id``, and
+    ``{out}_null_field``: true when a non-null field holds null (``out`` is
+    then null).
+
+    Encoding runs as staged projections (field values, then their varint
+    bytes, then the concatenation), so each generated expression stays small
+    whatever the number of fields.
+    """
+    fields = _fields_of(schema)
+    tmp = {f.name: f"__{out}_v_{f.name}" for f in fields}
+    df = df.withColumns({tmp[f.name]: values[f.name] for f in fields})
+    staged = {}
+    for f in fields:
+        staged[f"__{out}_e_{f.name}"] = encode_field(F.col(tmp[f.name]), f.type)
+    df = df.withColumns(staged)
+    any_null = F.lit(False)
+    for f in fields:
+        if not _nullable(f.type):
+            any_null = any_null | F.col(tmp[f.name]).isNull()
+    df = df.withColumn(f"{out}_null_field", any_null)
+    body = F.concat(B.header_lit(schema_id), *[F.col(f"__{out}_e_{f.name}") for f in fields])
+    df = df.withColumn(out, F.when(~F.col(f"{out}_null_field"), body))
+    return df.drop(*tmp.values(), *staged.keys())

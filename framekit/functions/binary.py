@@ -162,7 +162,9 @@ def zigzag_encode(n: Column) -> Column:
 
 
 def varint_bytes(z: Column, max_bytes: int = 10) -> Column:
-    """Base-128 varint bytes of the non-negative long ``z``."""
+    """Base-128 varint bytes of the non-negative ``z`` (at most ``max_bytes``)."""
+    if max_bytes <= _WINDOW:
+        return _short_varint_bytes(z, max_bytes)
     parts = []
     for i in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * i)
@@ -173,15 +175,30 @@ def varint_bytes(z: Column, max_bytes: int = 10) -> Column:
     return F.unhex(F.concat_ws("", *parts))
 
 
-def avro_int_bytes(n: Column) -> Column:
-    """Avro encoding of an int or long: zigzag then varint."""
-    return varint_bytes(zigzag_encode(n))
+def _short_varint_bytes(z: Column, max_bytes: int) -> Column:
+    """Varint of up to 7 bytes: each byte as two hex digits, the bytes past
+    the last one dropped, then one ``unhex``."""
+    z = z.cast("long")
+    parts = []
+    for i in range(max_bytes):
+        rest = F.shiftright(z, 7 * i)
+        more = F.shiftright(z, 7 * (i + 1)) != F.lit(0) if i + 1 < max_bytes else F.lit(False)
+        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        h = F.lpad(F.hex(byte), 2, "0")
+        parts.append(h if i == 0 else F.when(rest != F.lit(0), h))
+    return F.unhex(F.concat_ws("", *parts))
+
+
+def avro_int_bytes(n: Column, max_bytes: int = 10) -> Column:
+    """Avro encoding of an int or long: zigzag then varint (an int needs at
+    most 5 bytes, a long 10)."""
+    return varint_bytes(zigzag_encode(n), max_bytes)
 
 
 def avro_string_bytes(s: Column) -> Column:
     """Avro encoding of a string: varint byte length, then the UTF-8 bytes."""
     utf8 = s.cast("binary")
-    return F.concat(avro_int_bytes(F.octet_length(utf8)), utf8)
+    return F.concat(avro_int_bytes(F.octet_length(utf8), 5), utf8)
 
 
 def utf8_text(b: Column) -> Column:
