@@ -161,3 +161,99 @@ def test_ingest_stream_matches_batch_and_quarantines(spark, tables, scratch):
     assert min(offsets) >= 1 and max(offsets) <= numbered
     counts = spark.read.parquet(os.path.join(out, "counts"))
     assert counts.agg(F.sum("requests")).first()[0] == numbered
+
+
+def test_start_at_log_end_snapshots_once(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    staged = _split(tables, "avro_topic", os.path.join(scratch, "staged"), 2)
+    os.makedirs(src)
+    os.link(staged[0], os.path.join(src, os.path.basename(staged[0])))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _run(jobs.start_at_log_end(spark, src, out, ckpt, available_now=True))
+    first_start = {r["partition"]: r["__start"] for r in spark.read.parquet(os.path.join(out, "start_offsets")).collect()}
+    os.link(staged[1], os.path.join(src, os.path.basename(staged[1])))
+    _run(jobs.start_at_log_end(spark, src, out, ckpt, available_now=True))
+    again = {r["partition"]: r["__start"] for r in spark.read.parquet(os.path.join(out, "start_offsets")).collect()}
+    assert again == first_start
+    got = spark.read.parquet(os.path.join(out, "records"))
+    second = spark.read.parquet(staged[1])
+    want = second.join(spark.createDataFrame(list(first_start.items()), "partition int, s long"), "partition", "left") \
+        .filter("s is null or offset >= s")
+    assert got.count() == want.count()
+
+
+def test_transcode_and_reverse_streams(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    _split(tables, "avro_topic", src, 2)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cat = table_path(tables, "schema_catalog")
+    _run(jobs.transcode_stream(spark, src, cat, out, ckpt, available_now=True, max_files=1))
+    from framekit.plans import encoding
+
+    topic = spark.read.parquet(os.path.join(out, "topic"))
+    want = encoding.transcode_to_json_topic(spark, tables)
+    assert _rows(topic, ["key", "value", "partition"]) == _rows(want, ["key", "value", "partition"])
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    undecodable = decoding.decode_evolved_values(spark, tables).filter("error is not null").count()
+    assert bad.count() == undecodable
+    back, ckpt2 = os.path.join(scratch, "back"), os.path.join(scratch, "ckpt2")
+    _run(jobs.json_to_avro_stream(spark, os.path.join(out, "topic"), cat, back, ckpt2, available_now=True))
+    assert spark.read.parquet(os.path.join(back, "topic")).count() == topic.count()
+
+
+def test_end_to_end_stream_stages(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    _split(tables, "request_bodies", src, 2)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cat = table_path(tables, "schema_catalog")
+    _run(jobs.end_to_end_stream(spark, src, cat, out, ckpt, available_now=True, max_files=1))
+    _run(jobs.start_transcode_stage(spark, cat, out, ckpt, available_now=True))
+    transcoded = spark.read.parquet(os.path.join(out, "transcode", "topic"))
+    assert transcoded.count() == requests.ingest_requests(spark, tables).count()
+
+
+def test_late_flags_stream_delivers_everything(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    _split(tables, "avro_topic", src, 3)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _run(jobs.late_flag_stream(spark, src, out, ckpt, available_now=True, max_files=1))
+    got = spark.read.parquet(os.path.join(out, "records"))
+    assert got.select("partition", "offset").distinct().count() == monitoring.flag_late_records(spark, tables).count()
+
+
+def test_bind_and_audit_streams(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    _split(tables, "request_bodies", src, 2)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _run(jobs.bind_stream(spark, src, out, ckpt, available_now=True, max_files=1))
+    got = spark.read.parquet(os.path.join(out, "bound")).drop("batch_id")
+    want = requests.bind_request_defaults(spark, tables)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    asrc = os.path.join(scratch, "asrc")
+    _split(tables, "json_topic", asrc, 2)
+    aout, ackpt = os.path.join(scratch, "aout"), os.path.join(scratch, "ackpt")
+    _run(jobs.audit_stream(spark, asrc, table_path(tables, "schema_catalog"), aout, ackpt, "transcoded", available_now=True))
+    from framekit.plans import user
+
+    lines = sorted(r.value for r in spark.read.text(os.path.join(aout, "log")).collect())
+    want_lines = sorted(r.line for r in user.audit_topic_records(spark, tables).filter("topic = 'transcoded'").collect())
+    assert lines == want_lines
+
+
+def test_writers(spark, tables, scratch):
+    from framekit.sinks.tables import write_deduplicated, write_json_lines, write_quarantine
+
+    first, second = os.path.join(scratch, "dedup1"), os.path.join(scratch, "dedup2")
+    write_deduplicated(spark.read.parquet(table_path(tables, "avro_topic")), first)
+    write_deduplicated(spark.read.parquet(first), second)
+    cols = ["topic", "partition", "offset", "key", "value"]
+    assert _rows(spark.read.parquet(first), cols) == _rows(spark.read.parquet(second), cols)
+    q = decoding.quarantine_undecodable(spark, tables)
+    write_quarantine(q, os.path.join(scratch, "q"))
+    assert spark.read.parquet(os.path.join(scratch, "q")).count() == q.count()
+    if q.count():
+        with pytest.raises(Exception, match="undecodable"):
+            write_quarantine(q, os.path.join(scratch, "q2"), fail_fast=True)
+    lines = decoding.export_decoded_json_lines(spark, tables)
+    write_json_lines(lines, q, os.path.join(scratch, "export"))
+    assert spark.read.text(os.path.join(scratch, "export", "lines")).count() == lines.count()
