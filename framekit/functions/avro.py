@@ -51,7 +51,8 @@ def _read_primitive(name: str, payload: Column, pos: Column, vi: tuple, vl: tupl
         raw, ln = vl
         return B.zigzag_long(raw), pos + ln, ln.isNull()
     if name in ("string", "bytes"):
-        raw, ln = vl
+        # A length fits 5 varint bytes: payloads are far below 2^35 bytes.
+        raw, ln = vi
         n = B.zigzag_long(raw)
         start = pos + ln
         remaining = F.octet_length(payload) - start + F.lit(1)
@@ -170,7 +171,7 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix) -> DataFrame:
         if j < len(prog):
             _, (kind, t) = prog[j]
             names = [b.name for b in t.branches] if isinstance(t, Union) and kind == "branch" else [t.name if kind == "plain" else "int"]
-            kinds.update("int" if n == "int" else "long" for n in names if n not in ("null", "boolean"))
+            kinds.update("long" if n == "long" else "int" for n in names if n not in ("null", "boolean"))
     win0, win1 = B.varint_windows(payload, p)
     first = {w0: F.when(live, win0), avail: F.octet_length(payload) - p + F.lit(1)}
     if "long" in kinds:
