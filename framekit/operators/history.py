@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .materialize import materialize
+
 SLICE_SECONDS = 60
 
 
@@ -42,12 +44,14 @@ def validity_runs(events: DataFrame, key: str, ts: str, order: list[str], attrs:
     first_in_cell = F.col("__pos") == 1
     is_start = F.when(first_in_cell, F.col("__prev_last").isNull() | ~_same(F.col("__sig"), F.col("__prev_last"), attrs)) \
         .otherwise(~_same(F.col("__sig"), F.col("__prev"), attrs))
-    starts = e.filter(is_start).select(key, "__s", "__pos", "__cnt", ts, *attrs)
+    # The run starts feed several branches below; write them once.
+    starts = materialize(e.filter(is_start).select(key, "__s", "__pos", "__cnt", ts, *attrs))
+    cells = materialize(cells.select(key, "__s", "__cnt"))
     ws = Window.partitionBy(key, "__s").orderBy("__pos")
     starts = starts.withColumns({"__next_pos": F.lead("__pos").over(ws), "__next_ts": F.lead(ts).over(ws)})
 
     firsts = starts.groupBy(key, "__s").agg(F.min(F.struct("__pos", ts)).alias("__first"))
-    slices = cells.select(key, "__s", "__cnt").join(firsts, [key, "__s"], "left")
+    slices = cells.join(firsts, [key, "__s"], "left")
     has_start = F.col("__first").isNotNull().cast("long")
     lead_count = F.coalesce(F.col("__first.__pos") - 1, F.col("__cnt"))
     upto = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -40,12 +40,23 @@ def catalog(spark: SparkSession, base: str) -> SchemaCatalog:
 
 def avro_topic(spark: SparkSession, base: str) -> DataFrame:
     """The archive of the ingested topic (Avro values, string keys)."""
-    return spread(read_archive(spark, table_path(base, AVRO_TOPIC_TABLE)))
+    return read_archive(spark, table_path(base, AVRO_TOPIC_TABLE))
 
 
 def json_topic(spark: SparkSession, base: str) -> DataFrame:
     """The archive of the transcoded topic (JSON values, Avro record keys)."""
-    return spread(read_archive(spark, table_path(base, JSON_TOPIC_TABLE)))
+    return read_archive(spark, table_path(base, JSON_TOPIC_TABLE))
+
+
+def avro_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The ingested archive for a per-row job with no shuffle of its own:
+    spread over the cores when it arrives in fewer splits."""
+    return spread(avro_topic(spark, base))
+
+
+def json_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The transcoded archive for a per-row job with no shuffle of its own."""
+    return spread(json_topic(spark, base))
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:

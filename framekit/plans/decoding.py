@@ -25,7 +25,7 @@ def decode_avro_values(spark: SparkSession, base: str) -> DataFrame:
     """Every value of the ingested topic decoded under the latest value
     schema, with the reason for failures."""
     cat = C.catalog(spark, base)
-    df = C.avro_topic(spark, base).select("partition", "offset", "value")
+    df = C.avro_rows(spark, base).select("partition", "offset", "value")
     out = decode_avro_column(df, cat, "value", C.value_subject(C.INGESTED))
     return out.select("partition", "offset", "schema_id", "first_name", "last_name", "customer_id", "tier", "error")
 
@@ -34,7 +34,7 @@ def decode_evolved_values(spark: SparkSession, base: str, reader_version: int =
     """Values of every writer version read as one chosen reader version."""
     cat = C.catalog(spark, base)
     subject = C.value_subject(C.INGESTED)
-    df = C.avro_topic(spark, base).select("partition", "offset", "value")
+    df = C.avro_rows(spark, base).select("partition", "offset", "value")
     out = decode_avro_column(df, cat, "value", subject, reader_version)
     versions = {e.schema_id: e.version for e in cat.versions(subject)}
     wv = F.lit(None).cast("int")
@@ -47,7 +47,7 @@ def decode_evolved_values(spark: SparkSession, base: str, reader_version: int =
 def decode_avro_keys(spark: SparkSession, base: str) -> DataFrame:
     """Record keys of the transcoded topic decoded into client and clientID."""
     cat = C.catalog(spark, base)
-    df = C.json_topic(spark, base).select("partition", "offset", "key")
+    df = C.json_rows(spark, base).select("partition", "offset", "key")
     out = decode_avro_column(df, cat, "key", C.key_subject(C.TRANSCODED))
     return out.select("partition", "offset", "schema_id", "client", "clientID", "error")
 
@@ -55,7 +55,7 @@ def decode_avro_keys(spark: SparkSession, base: str) -> DataFrame:
 def decode_json_values(spark: SparkSession, base: str) -> DataFrame:
     """JSON values of the transcoded topic bound like the record class."""
     cat = C.catalog(spark, base)
-    df = C.json_topic(spark, base).select("partition", "offset", "value")
+    df = C.json_rows(spark, base).select("partition", "offset", "value")
     out = decode_json_column(df, cat, "value", C.value_subject(C.TRANSCODED))
     return out.select("partition", "offset", "schema_id", "first_name", "last_name", "customer_id", "error")
 
@@ -71,7 +71,7 @@ def decode_key_value_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Key and value of each transcoded record decoded together; a failure on
     one side leaves the other decoded."""
     cat = C.catalog(spark, base)
-    df = decode_pairs(C.json_topic(spark, base).select("partition", "offset", "key", "value"), cat)
+    df = decode_pairs(C.json_rows(spark, base).select("partition", "offset", "key", "value"), cat)
     return df.select(
         "partition", "offset", F.col("k_client").alias("client"), F.col("k_clientID").alias("clientID"),
         F.col("v_first_name").alias("first_name"), F.col("v_last_name").alias("last_name"),
@@ -82,7 +82,7 @@ def decode_key_value_pairs(spark: SparkSession, base: str) -> DataFrame:
 def decode_string_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys of the ingested topic read as plain text and as framed Avro strings."""
     cat = C.catalog(spark, base)
-    df = C.avro_topic(spark, base).select("partition", "offset", "key")
+    df = C.avro_rows(spark, base).select("partition", "offset", "key")
     out = decode_string_column(df, cat, "key", "k_")
     return out.select("partition", "offset", B.utf8_text(F.col("key")).alias("raw_text"),
                       F.when(F.col("k_error").isNull(), F.col("k_value")).alias("avro_text"))
@@ -117,7 +117,7 @@ def quarantine_undecodable(spark: SparkSession, base: str) -> DataFrame:
 def check_json_contract(spark: SparkSession, base: str) -> DataFrame:
     """Violations of each well-framed JSON value against its declared schema."""
     cat = C.catalog(spark, base)
-    df = C.json_topic(spark, base).select("partition", "offset", "value")
+    df = C.json_rows(spark, base).select("partition", "offset", "value")
     return json_contract_column(df, cat, "value", C.value_subject(C.TRANSCODED)).select("partition", "offset", "valid", "violations")
 
 
@@ -169,7 +169,7 @@ def render_v1(df: DataFrame, cat) -> DataFrame:
 def render_avro_text(spark: SparkSession, base: str) -> DataFrame:
     """Each decodable ingested record rendered in the record text form."""
     cat = C.catalog(spark, base)
-    df = C.avro_topic(spark, base).select("partition", "offset", "value")
+    df = C.avro_rows(spark, base).select("partition", "offset", "value")
     return render_v1(df, cat).select("partition", "offset", "text")
 
 

@@ -215,7 +215,7 @@ def flag_late_records(spark: SparkSession, base: str, bound_seconds: int = 10) -
 def key_value_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     """Whether each transcoded record's key clientID equals its value's id."""
     cat = C.catalog(spark, base)
-    df = decode_pairs(C.json_topic(spark, base).select("partition", "offset", "key", "value"), cat)
+    df = decode_pairs(C.json_rows(spark, base).select("partition", "offset", "key", "value"), cat)
     ok = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("k_error").isNull() & F.col("v_error").isNull()
     return df.filter(ok).select(
         "partition", "offset", F.col("k_client").alias("client"), F.col("k_clientID").alias("clientID"),
@@ -238,3 +238,16 @@ def reconcile_topics(spark: SparkSession, base: str) -> DataFrame:
               .when(F.col("ingested") > 0, F.lit("ingested_only")).otherwise(F.lit("transcoded_only")))
     return counts.withColumn("status", status)
 
+
+
+def partition_assignment_check(spark: SparkSession, base: str, partitions: int = C.TOPIC_PARTITIONS) -> DataFrame:
+    """Per topic partition of both archives: keyed records, and how many sit
+    in a different partition than the default producer partitioner would
+    choose from their key bytes (copies of a record count once)."""
+    from ..functions.partitioner import key_partition
+
+    df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "key")).filter(F.col("key").isNotNull())
+    target = key_partition(F.col("key"), partitions)
+    return df.withColumn("target", target).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("keyed"),
+        F.sum((F.col("target") != F.col("partition")).cast("long")).alias("misplaced"))

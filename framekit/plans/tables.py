@@ -87,20 +87,20 @@ def customer_history(spark: SparkSession, base: str) -> DataFrame:
     return runs.select("customer_id", "first_name", "last_name", "tier", "valid_from", "valid_to", "events")
 
 
-def _bounds(offsets: dict[int, int]) -> F.Column:
-    """Per-partition offset bound from a small parameter map; null for
-    partitions the map leaves out."""
-    expr = F.lit(None).cast("long")
-    for p, o in sorted(offsets.items()):
-        expr = F.when(F.col("partition") == F.lit(int(p)), F.lit(int(o))).otherwise(expr)
-    return expr
-
-
 def offset_range(df: DataFrame, start: dict[int, int], end: dict[int, int]) -> DataFrame:
-    """Records with start[partition] <= offset < end[partition]."""
-    lo, hi = _bounds(start), _bounds(end)
-    parts = sorted(set(start) & set(end))
-    return df.filter(F.col("partition").isin(parts) & (F.col("offset") >= lo) & (F.col("offset") < hi))
+    """Records with start[partition] <= offset < end[partition]. The bounds
+    are one simple range per partition, joined by OR, so the parquet reader
+    skips row groups by their offset statistics."""
+    conds = [
+        (F.col("partition") == F.lit(int(p))) & (F.col("offset") >= F.lit(int(start[p]))) & (F.col("offset") < F.lit(int(end[p])))
+        for p in sorted(set(start) & set(end))
+    ]
+    if not conds:
+        return df.limit(0)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond | c
+    return df.filter(cond)
 
 
 # The default window a replay reads: offsets 1000 up to 3000 of partitions 0-2.

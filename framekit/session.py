@@ -21,11 +21,27 @@ def tune_session(spark: SparkSession) -> None:
         spark.conf.set(key, str(HUGE_METHOD_LIMIT))
 
 
+def input_splits(df: DataFrame) -> int | None:
+    """Number of partitions ``df`` is read as, or None where the session
+    does not expose it (a Spark Connect client)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect DataFrames have no RDD view
+        return None
+
+
+def parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a table read as fewer splits than the session has cores one
     partition per core, so per-row decoding uses every core. A large input
     already arrives in many splits and is returned as is, with no shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    cores, splits = parallelism(df.sparkSession), input_splits(df)
+    if cores and splits is not None and splits < cores:
+        return df.repartition(cores)
     return df

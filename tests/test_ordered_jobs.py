@@ -144,3 +144,18 @@ def test_top_k_per_group(spark):
         sub = sorted(((bytes(r.key), r.n) for r in df.filter(F.col("g") == g).collect()), key=lambda x: (-x[1], x[0]))
         want += [(g, i + 1, k, n) for i, (k, n) in enumerate(sub[:10])]
     assert got == sorted(want)
+
+
+def test_partition_assignment_check(spark, tables):
+    from tests.brute import murmur2
+
+    got = {(r.topic, r.partition): (r.keyed, r.misplaced) for r in monitoring.partition_assignment_check(spark, tables).collect()}
+    seen = {}
+    for r in _arch(tables, "avro_topic", ["topic", "partition", "offset", "key"]) + _arch(tables, "json_topic", ["topic", "partition", "offset", "key"]):
+        if r["key"] is not None:
+            seen[(r["topic"], r["partition"], r["offset"])] = r["key"]
+    want = {}
+    for (t, p, _), k in seen.items():
+        keyed, bad = want.get((t, p), (0, 0))
+        want[(t, p)] = (keyed + 1, bad + int((murmur2(k) & 0x7FFFFFFF) % 3 != p))
+    assert got == want
