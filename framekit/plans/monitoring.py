@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import binary as B
 from ..functions.render import utc_date, utc_minute
 from ..operators.decode import decode_json_column, dedupe_records, json_contract_column
-from ..operators.offsets import flag_late, offset_gaps, resume_positions as latest_commits
+from ..operators.offsets import flag_late, offset_gaps, pending_counts, resume_positions as latest_commits
 from ..operators.topk import top_k_per_group
 from . import common as C
 from .decoding import decode_pairs, decoded_ingested
@@ -192,14 +192,7 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """How far each group's resume position trails each partition's end."""
     pos = latest_commits(C.commits(spark, base)).select("group_id", "topic", "partition", "committed_offset")
     ends = log_ends(spark, base)
-    offsets = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset"))
-    # Positions: one row per (group, topic, partition), bounded by the
-    # consumer groups and partitions, not by the records.
-    pending = (
-        offsets.join(F.broadcast(pos), ["topic", "partition"])
-        .filter(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending"))
-    )
+    pending = pending_counts(C.both_topics(spark, base).select("topic", "partition", "offset"), pos)
     out = pos.join(ends, ["topic", "partition"], "left").join(pending, ["group_id", "topic", "partition"], "left")
     lag = F.when(F.col("log_end").isNotNull(), F.greatest(F.col("log_end") - F.col("committed_offset"), F.lit(0)))
     return out.select("group_id", "topic", "partition", "committed_offset", "log_end", lag.alias("lag"),

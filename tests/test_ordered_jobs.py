@@ -159,3 +159,20 @@ def test_partition_assignment_check(spark, tables):
         keyed, bad = want.get((t, p), (0, 0))
         want[(t, p)] = (keyed + 1, bad + int((murmur2(k) & 0x7FFFFFFF) % 3 != p))
     assert got == want
+
+
+@pytest.mark.parametrize("range_size", [7, 1 << 20])
+def test_pending_counts(spark, tables, range_size):
+    from framekit.operators.offsets import pending_counts
+
+    offsets = spark.read.parquet(table_path(tables, "avro_topic")).select("topic", "partition", "offset")
+    pos = spark.createDataFrame(
+        [("g1", "ingested", 0, 5), ("g2", "ingested", 0, 120), ("g1", "ingested", 1, 0), ("g3", "ingested", 2, 10**9), ("g4", "ingested", 7, 3)],
+        "group_id string, topic string, partition int, committed_offset long")
+    got = {(r.group_id, r.partition): r.pending for r in pending_counts(offsets, pos, range_size).collect()}
+    have = {}
+    for r in _arch(tables, "avro_topic", ["topic", "partition", "offset"]):
+        have.setdefault((r["topic"], r["partition"]), set()).add(r["offset"])
+    want = {(g, p): sum(1 for o in have.get((t, p), ()) if o >= c) for g, t, p, c in
+            [("g1", "ingested", 0, 5), ("g2", "ingested", 0, 120), ("g1", "ingested", 1, 0), ("g3", "ingested", 2, 10**9), ("g4", "ingested", 7, 3)]}
+    assert got == want
