@@ -114,6 +114,15 @@ def quarantine_undecodable(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def decodable_records(spark: SparkSession, base: str) -> DataFrame:
+    """The main output beside the quarantine: records of the ingested topic
+    whose key and value both decode (null bytes decode to null), one row per
+    record with its decoded fields."""
+    df = decoded_ingested(spark, base, distinct=True)
+    return df.filter(F.col("key_error").isNull() & F.col("error").isNull()).select(
+        "partition", "offset", "timestamp", "key_text", "schema_id", "first_name", "last_name", "customer_id", "tier")
+
+
 def check_json_contract(spark: SparkSession, base: str) -> DataFrame:
     """Violations of each well-framed JSON value against its declared schema."""
     cat = C.catalog(spark, base)
