@@ -92,9 +92,9 @@ def decoded_ingested(spark: SparkSession, base: str, cat=None, distinct: bool =
     """The ingested topic with key text (``key_text``, ``key_error``) and value
     fields decoded under the latest value schema."""
     cat = cat or C.catalog(spark, base)
-    df = C.avro_topic(spark, base)
-    if distinct:
-        df = dedupe_records(df)
+    # Removing copies shuffles the records anyway; otherwise spread a
+    # single-split input before the per-row decoding.
+    df = dedupe_records(C.avro_topic(spark, base)) if distinct else C.avro_rows(spark, base)
     df = decode_string_column(df, cat, "key", "k_")
     df = decode_avro_column(df, cat, "value", C.value_subject(C.INGESTED))
     return df.withColumnRenamed("k_value", "key_text").withColumnRenamed("k_error", "key_error").drop("k_schema_id")
