@@ -108,6 +108,9 @@ def test_relay_sinks_receive_the_same_records(spark, tables, scratch):
     assert logged == sorted("Avro Message : " + r.line for r in want)
     assert relayed.count() == len(want)
     assert relayed.filter(F.col("key").isNotNull()).count() == 0
+    metrics = spark.read.parquet(os.path.join(out, "metrics")).agg(F.sum("records"), F.sum("quarantined")).first()
+    assert metrics[0] == spark.read.parquet(table_path(tables, "avro_topic")).count()
+    assert metrics[1] == spark.read.parquet(os.path.join(out, "quarantine")).count()
 
 
 def encoding_relay(spark, tables):
