@@ -42,7 +42,10 @@ class SchemaCatalog:
     """Driver-side view of the registry used to build decoding plans."""
 
     def __init__(self, entries: list[Entry]):
-        self.entries = [e for e in entries if e.schema_id is not None]
+        self.entries = [
+            Entry(e.schema_id, e.subject, e.version, (e.schema_type or "").upper(), e.schema_text)
+            for e in entries if e.schema_id is not None
+        ]
         self._parsed: dict[int, object] = {}
         for e in self.entries:
             if e.schema_type == "AVRO" and e.schema_id not in self._parsed:
