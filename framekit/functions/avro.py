@@ -102,7 +102,7 @@ def decode_avro(
     programs = {i: _program(w) for i, w in compatible.items()}
     steps = max((len(p) for p in programs.values()), default=0)
     for j in range(steps):
-        df = _run_step(df, j, programs, sid, err, pos, pay, prefix)
+        df = _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready=j > 0, last=j + 1 == steps)
     # Reader projection.
     out = {}
     for rf in _fields_of(reader):
@@ -159,7 +159,27 @@ def _program(writer) -> list[tuple[str, object]]:
     return steps
 
 
-def _run_step(df, j, programs, sid, err, pos, pay, prefix) -> DataFrame:
+def _windows_at(payload: Column, pos: Column, live: Column, names: tuple[str, str, str], longs: bool) -> dict:
+    """The byte windows and the bytes left at ``pos``, as columns to add; the
+    second window only when a 64-bit field may need it."""
+    win0, win1 = B.varint_windows(payload, pos)
+    w0, w1, avail = names
+    cols = {w0: F.when(live, win0), avail: F.octet_length(payload) - pos + F.lit(1)}
+    if longs:
+        cols[w1] = F.when(live, win1)
+    return cols
+
+
+def _has_longs(programs) -> bool:
+    for prog in programs.values():
+        for _, (kind, t) in prog:
+            names = [b.name for b in t.branches] if isinstance(t, Union) else [t.name]
+            if "long" in names:
+                return True
+    return False
+
+
+def _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready: bool = False, last: bool = True) -> DataFrame:
     payload, p = F.col(pay), F.col(pos)
     w0, w1, avail = f"__{prefix}w0", f"__{prefix}w1", f"__{prefix}avail"
     ir, il, lr, ll = f"__{prefix}ir", f"__{prefix}il", f"__{prefix}lr", f"__{prefix}ll"
@@ -172,11 +192,8 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix) -> DataFrame:
             _, (kind, t) = prog[j]
             names = [b.name for b in t.branches] if isinstance(t, Union) and kind == "branch" else [t.name if kind == "plain" else "int"]
             kinds.update("long" if n == "long" else "int" for n in names if n not in ("null", "boolean"))
-    win0, win1 = B.varint_windows(payload, p)
-    first = {w0: F.when(live, win0), avail: F.octet_length(payload) - p + F.lit(1)}
-    if "long" in kinds:
-        first[w1] = F.when(live, win1)
-    df = df.withColumns(first)
+    if not windows_ready:
+        df = df.withColumns(_windows_at(payload, p, live, (w0, w1, avail), _has_longs(programs)))
     second = {}
     if "int" in kinds:
         vi = B.read_varint(F.col(w0), None, F.col(avail), _INT_MAX)
@@ -220,8 +237,14 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix) -> DataFrame:
         fail = F.when(cond, failed) if fail is None else fail.when(cond, failed)
     cols = dict(values)
     if new_pos is not None:
-        cols[pos] = F.when(F.col(err).isNull(), new_pos.otherwise(p)).otherwise(p)
-        cols[err] = F.when(F.col(err).isNull() & F.coalesce(fail, F.lit(False)), F.lit(BAD_PAYLOAD)).otherwise(F.col(err))
+        next_pos = F.when(F.col(err).isNull(), new_pos.otherwise(p)).otherwise(p)
+        next_err = F.when(F.col(err).isNull() & F.coalesce(fail, F.lit(False)), F.lit(BAD_PAYLOAD)).otherwise(F.col(err))
+        cols[pos] = next_pos
+        cols[err] = next_err
+        if not last:
+            # The next step's windows, read at the new position in this same
+            # projection, which saves one projection per field.
+            cols.update(_windows_at(payload, next_pos, next_err.isNull() & payload.isNotNull(), (w0, w1, avail), _has_longs(programs)))
     return df.withColumns(cols)
 
 

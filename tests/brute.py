@@ -62,6 +62,10 @@ def _read(t, buf: bytes, pos: int):
         return _read(t[idx], buf, r[1])
     if t == "null":
         return None, pos
+    if t == "boolean":
+        if pos >= len(buf):
+            raise Bad
+        return buf[pos] == 1, pos + 1
     if t == "int":
         r = _varint(buf, pos, 5)
         if r is None:

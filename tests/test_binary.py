@@ -124,3 +124,30 @@ def test_murmur2_matches_bytewise_version():
 def test_key_partition_udf(spark):
     df = spark.createDataFrame([(b"foobar",), (b"abc",), (None,)], "key binary")
     assert [r.p for r in df.select(key_partition(F.col("key"), 3).alias("p")).collect()] == [0, 0, None]
+
+
+WIDE = ('{"type":"record","name":"W","fields":[{"name":"a","type":"long"},{"name":"b","type":"boolean"},'
+        '{"name":"c","type":"bytes"},{"name":"d","type":["null","long"]},{"name":"e","type":"string"}]}')
+
+
+def test_wide_record_round_trip(spark):
+    """Longs at the 64-bit limits, booleans, bytes and a nullable long
+    survive encode then decode, and match the record-by-record decoder."""
+    cat = SchemaCatalog([Entry(9, "wide-value", 1, "AVRO", WIDE)])
+    rnd = random.Random(11)
+    longs = [0, -1, 1, 2**63 - 1, -(2**63), 2**40, -(2**35) + 3]
+    rows = []
+    for i in range(60):
+        rows.append((rnd.choice(longs), rnd.random() < 0.5, bytes(rnd.randrange(256) for _ in range(rnd.randrange(0, 9))),
+                     None if i % 3 == 0 else rnd.choice(longs), "x" * rnd.randrange(0, 130) + "é"))
+    df = spark.createDataFrame(rows, "a long, b boolean, c binary, d long, e string")
+    from framekit.functions.avro import with_avro
+
+    enc = with_avro(df, "value", {n: F.col(n) for n in "abcde"}, cat.avro_schema(9), 9)
+    out = decode_avro_column(enc.select("a", "b", "c", "d", "e", F.col("value").alias("raw")), cat, "raw", "wide-value", prefix="r_")
+    got = out.collect()
+    fields = brute.simple_type(__import__("json").loads(WIDE))
+    for r in got:
+        assert (r.r_a, r.r_b, bytes(r.r_c), r.r_d, r.r_e, r.r_error) == (r.a, r.b, bytes(r.c), r.d, r.e, None)
+        _, vals, err = brute.decode_avro(bytes(r.raw), {9: fields}, fields)
+        assert err is None and (vals["a"], vals["d"], vals["e"]) == (r.a, r.d, r.e)
