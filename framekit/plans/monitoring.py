@@ -55,13 +55,21 @@ def schema_version_usage(spark: SparkSession, base: str) -> DataFrame:
     """Records per topic, side, writer schema id and day."""
     cat = C.catalog(spark, base)
     known = sorted({e.schema_id for e in cat.entries})
-    df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "timestamp", "key", "value"))
+
+    def framed_id(side: str) -> F.Column:
+        b = F.col(side)
+        return F.when((F.octet_length(b) >= 5) & (B.frame_magic(b) == 0), B.frame_schema_id(b))
+
+    # Frame ids are read before copies are removed, so only a few narrow
+    # columns are shuffled, not the key and value bytes.
+    ids = C.both_topics(spark, base).select(
+        "topic", "partition", "offset", utc_date(F.col("timestamp")).alias("day"),
+        framed_id("key").alias("key_id"), framed_id("value").alias("value_id"))
+    df = dedupe_records(ids)
     sides = F.array(*[
-        F.when((F.octet_length(side) >= 5) & (B.frame_magic(F.col(side)) == 0),
-               F.struct(F.lit(side).alias("side"), B.frame_schema_id(F.col(side)).alias("schema_id")))
+        F.when(F.col(f"{side}_id").isNotNull(), F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("schema_id")))
         for side in ("key", "value")])
-    used = df.select("topic", utc_date(F.col("timestamp")).alias("day"),
-                     F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("s"))
+    used = df.select("topic", "day", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("s"))
     return (
         used.groupBy("topic", "s.side", "s.schema_id", "day").agg(F.count(F.lit(1)).alias("records"))
         .withColumn("known", F.col("schema_id").isin(known))
@@ -90,8 +98,10 @@ def decode_error_summary(spark: SparkSession, base: str) -> DataFrame:
 def contract_violation_summary(spark: SparkSession, base: str) -> DataFrame:
     """JSON contract violations of the transcoded topic counted by kind."""
     cat = C.catalog(spark, base)
-    df = dedupe_records(C.json_topic(spark, base).select("topic", "partition", "offset", "value"))
-    checked = json_contract_column(df, cat, "value", C.value_subject(C.TRANSCODED))
+    df = C.json_rows(spark, base).select("topic", "partition", "offset", "value")
+    # Checked before copies are removed: the shuffle carries the short
+    # violation lists instead of the JSON text.
+    checked = dedupe_records(json_contract_column(df, cat, "value", C.value_subject(C.TRANSCODED)).drop("value"))
     kinds = checked.select(F.explode(F.when(F.col("valid"), F.array(F.lit("valid"))).otherwise(F.col("violations"))).alias("violation"))
     return kinds.groupBy("violation").agg(F.count(F.lit(1)).alias("records"))
 
@@ -112,15 +122,18 @@ def hot_key_report(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def throughput_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Records, tombstones and bytes per topic and event-time minute."""
-    df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "timestamp", "key", "value"))
-    return minute_counts(df)
+    rows = C.both_topics(spark, base).select(
+        "topic", "partition", "offset", utc_minute(F.col("timestamp")).alias("minute"),
+        F.col("value").isNull().alias("tombstone"), _record_bytes().alias("bytes"))
+    return minute_counts(dedupe_records(rows))
 
 
-def minute_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("topic", utc_minute(F.col("timestamp")).alias("minute")).agg(
+def minute_counts(rows: DataFrame) -> DataFrame:
+    """Per (topic, minute): records, tombstones and bytes of narrow record rows."""
+    return rows.groupBy("topic", "minute").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("value").isNull().cast("long")).alias("tombstones"),
-        F.sum(_record_bytes()).cast("long").alias("bytes"))
+        F.sum(F.col("tombstone").cast("long")).alias("tombstones"),
+        F.sum("bytes").cast("long").alias("bytes"))
 
 
 def approx_distinct_keys(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -137,8 +150,8 @@ def approx_distinct_keys(spark: SparkSession, base: str, rsd: float = 0.01) -> D
 def approx_value_size_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of value sizes per topic, with exact
     count and maximum."""
-    df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "value"))
-    sizes = df.filter(F.col("value").isNotNull()).select("topic", F.octet_length("value").alias("len"))
+    lengths = C.both_topics(spark, base).select("topic", "partition", "offset", F.octet_length("value").alias("len"))
+    sizes = dedupe_records(lengths).filter(F.col("len").isNotNull()).select("topic", "len")
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return sizes.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), q.alias("__q"), F.max("len").alias("max_len")
