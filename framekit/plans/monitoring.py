@@ -112,9 +112,9 @@ def hot_key_report(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     totals = df.groupBy("topic").agg(F.count(F.lit(1)).alias("__total"))
     counts = df.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     top = top_k_per_group(counts, "topic", [F.col("records").desc(), F.col("key").asc()], k, shard_on="key")
-    # One row per topic: bounded by the number of topics.
+    # One row per topic; the join strategy is left to the runtime size check.
     return (
-        top.join(F.broadcast(totals), "topic")
+        top.join(totals, "topic")
         .withColumn("share", F.col("records") / F.col("__total"))
         .select("topic", "rank", "key", "records", "share")
     )
@@ -170,9 +170,9 @@ def approx_hot_keys(spark: SparkSession, base: str, threshold: float = 0.01) ->
     df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "key"))
     totals = df.groupBy("topic").agg(F.count(F.lit(1)).alias("__n"))
     counts = df.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records_est"))
-    # One row per topic: bounded by the number of topics.
+    # One row per topic; the join strategy is left to the runtime size check.
     return (
-        counts.join(F.broadcast(totals), "topic")
+        counts.join(totals, "topic")
         .filter(F.col("records_est") >= F.lit(threshold) * F.col("__n"))
         .select("topic", "key", "records_est")
     )
