@@ -81,16 +81,19 @@ def _errors_long(df: DataFrame, key_error: str, value_error: str) -> DataFrame:
     sides = F.array(
         F.when(F.col(key_error).isNotNull(), F.struct(F.lit("key").alias("side"), F.col(key_error).alias("reason"))),
         F.when(F.col(value_error).isNotNull(), F.struct(F.lit("value").alias("side"), F.col(value_error).alias("reason"))))
-    return df.select("topic", "offset", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("e")).select(
-        "topic", "offset", "e.side", "e.reason")
+    return df.select("topic", "partition", "offset", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("e")).select(
+        "topic", "partition", "offset", "e.side", "e.reason")
 
 
 def decode_error_summary(spark: SparkSession, base: str) -> DataFrame:
     """Undecodable keys and values per topic, side and reason."""
     cat = C.catalog(spark, base)
-    avro = decoded_ingested(spark, base, cat, distinct=True)
-    jsn = decode_pairs(dedupe_records(C.json_topic(spark, base)), cat)
+    avro = decoded_ingested(spark, base, cat, distinct=False)
+    jsn = decode_pairs(C.json_rows(spark, base), cat)
+    # Decoded first, then copies removed: the shuffle carries only the
+    # failures' coordinates and reasons.
     errors = _errors_long(avro, "key_error", "error").unionByName(_errors_long(jsn, "k_error", "v_error"))
+    errors = errors.dropDuplicates(["topic", "partition", "offset", "side"])
     return errors.groupBy("topic", "side", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
 
@@ -233,11 +236,15 @@ def reconcile_topics(spark: SparkSession, base: str) -> DataFrame:
     """Customers in the ingested and the transcoded topic, and where each is
     missing."""
     cat = C.catalog(spark, base)
-    avro = decoded_ingested(spark, base, cat, distinct=True).filter(
-        F.col("error").isNull() & F.col("customer_id").isNotNull()).select("customer_id", F.lit(1).alias("src"))
-    jsn = decode_json_column(dedupe_records(C.json_topic(spark, base)), cat, "value", C.value_subject(C.TRANSCODED)).filter(
-        F.col("error").isNull() & F.col("customer_id").isNotNull()).select("customer_id", F.lit(2).alias("src"))
-    counts = avro.unionByName(jsn).groupBy("customer_id").agg(
+    keys = ["topic", "partition", "offset", "customer_id"]
+    avro = decoded_ingested(spark, base, cat, distinct=False).filter(
+        F.col("error").isNull() & F.col("customer_id").isNotNull()).select(*keys, F.lit(1).alias("src"))
+    jsn = decode_json_column(C.json_rows(spark, base), cat, "value", C.value_subject(C.TRANSCODED)).filter(
+        F.col("error").isNull() & F.col("customer_id").isNotNull()).select(*keys, F.lit(2).alias("src"))
+    # Decoded first, then copies removed on narrow rows; a hot customer is
+    # pre-aggregated per task before its counts meet.
+    ids = avro.dropDuplicates(["topic", "partition", "offset"]).unionByName(jsn.dropDuplicates(["topic", "partition", "offset"]))
+    counts = ids.groupBy("customer_id").agg(
         F.sum((F.col("src") == 1).cast("long")).alias("ingested"),
         F.sum((F.col("src") == 2).cast("long")).alias("transcoded"))
     status = (F.when((F.col("ingested") > 0) & (F.col("transcoded") > 0), F.lit("both"))
@@ -245,7 +252,6 @@ def reconcile_topics(spark: SparkSession, base: str) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-
 def partition_assignment_check(spark: SparkSession, base: str, partitions: int = C.TOPIC_PARTITIONS) -> DataFrame:
     """Per topic partition of both archives: keyed records, and how many sit
     in a different partition than the default producer partitioner would
