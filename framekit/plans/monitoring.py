@@ -15,6 +15,7 @@ from ..functions import binary as B
 from ..functions.render import utc_date, utc_minute
 from ..operators.decode import decode_json_column, dedupe_records, json_contract_column
 from ..operators.offsets import flag_late, offset_gaps, pending_counts, resume_positions as latest_commits
+from ..operators.sketches import frequent_items
 from ..operators.topk import top_k_per_group
 from . import common as C
 from .decoding import decode_pairs, decoded_ingested
@@ -162,22 +163,25 @@ def approx_value_size_quantiles(spark: SparkSession, base: str, accuracy: int =
              F.col("__q")[2].cast("int").alias("p99"), F.col("max_len").cast("int"))
 
 
-def approx_hot_keys(spark: SparkSession, base: str, threshold: float = 0.01) -> DataFrame:
-    """Keys holding at least ``threshold`` of a topic's records.
+def approx_hot_keys(spark: SparkSession, base: str, threshold: float = 0.01, counters: int = 1999) -> DataFrame:
+    """Keys holding at least ``threshold`` of a topic's records, found in one
+    pass with bounded memory (Misra-Gries summaries of ``counters`` counters
+    per topic and task).
 
-    Counts are exact: a hash aggregate with map-side combine keeps one partial
-    count per key and task, so the hot keys this report looks for never
-    funnel raw rows into one task. Every key at or above the threshold is
-    reported with its exact count.
+    Estimates undercount by at most N / (counters + 1), N the topic's
+    records; a key is reported when its estimate reaches the threshold less
+    half that bound, so keys well above the threshold are always reported and
+    keys well below it never are.
     """
     df = dedupe_records(C.both_topics(spark, base).select("topic", "partition", "offset", "key"))
     totals = df.groupBy("topic").agg(F.count(F.lit(1)).alias("__n"))
-    counts = df.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records_est"))
+    est = frequent_items(df, "topic", "key", counters)
+    slack = 0.5 / (counters + 1)
     # One row per topic; the join strategy is left to the runtime size check.
     return (
-        counts.join(totals, "topic")
-        .filter(F.col("records_est") >= F.lit(threshold) * F.col("__n"))
-        .select("topic", "key", "records_est")
+        est.join(totals, "topic")
+        .filter(F.col("count_est") >= (F.lit(threshold) - F.lit(slack)) * F.col("__n"))
+        .select("topic", "key", F.col("count_est").alias("records_est"))
     )
 
 

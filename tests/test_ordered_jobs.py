@@ -176,3 +176,42 @@ def test_pending_counts(spark, tables, range_size):
     want = {(g, p): sum(1 for o in have.get((t, p), ()) if o >= c) for g, t, p, c in
             [("g1", "ingested", 0, 5), ("g2", "ingested", 0, 120), ("g1", "ingested", 1, 0), ("g3", "ingested", 2, 10**9), ("g4", "ingested", 7, 3)]}
     assert got == want
+
+
+def test_frequent_items_bounds(spark):
+    from framekit.operators.sketches import frequent_items
+
+    rnd = random.Random(5)
+    keys = [b"hot"] * 3000 + [b"warm"] * 400 + [bytes([rnd.randrange(256), rnd.randrange(256)]) for _ in range(6000)]
+    rnd.shuffle(keys)
+    df = spark.createDataFrame([("t", k) for k in keys], "g string, key binary").repartition(5)
+    k = 50
+    got = {bytes(r.key): r.count_est for r in frequent_items(df, "g", "key", k).collect()}
+    exact = {}
+    for key in keys:
+        exact[key] = exact.get(key, 0) + 1
+    bound = len(keys) / (k + 1)
+    for key, c in exact.items():
+        est = got.get(key, 0)
+        assert c - bound <= est <= c
+    assert b"hot" in got and b"warm" in got
+
+
+def test_approx_hot_keys_meets_bounds(spark, tables):
+    got = {(r.topic, bytes(r.key)): r.records_est for r in monitoring.approx_hot_keys(spark, tables).collect()}
+    recs = {}
+    for t in ("avro_topic", "json_topic"):
+        for r in _arch(tables, t, ["topic", "partition", "offset", "key"]):
+            recs[(r["topic"], r["partition"], r["offset"])] = r["key"]
+    n, counts = {}, {}
+    for (topic, _, _), key in recs.items():
+        n[topic] = n.get(topic, 0) + 1
+        if key is not None:
+            counts[(topic, key)] = counts.get((topic, key), 0) + 1
+    for (topic, key), c in counts.items():
+        if c >= 0.011 * n[topic]:
+            assert (topic, key) in got
+        if c < 0.009 * n[topic]:
+            assert (topic, key) not in got
+    for (topic, key), est in got.items():
+        assert abs(est - counts[(topic, key)]) <= 0.001 * n[topic]
