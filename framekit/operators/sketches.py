@@ -35,7 +35,7 @@ def _summarize(k: int):
                 continue
             for group, sub in pdf.groupby("__group", sort=False):
                 counts = summaries.setdefault(group, {})
-                for key, c in sub["__key"].map(bytes).value_counts(sort=False).items():
+                for key, c in sub["__key"].value_counts(sort=False).items():
                     counts[key] = counts.get(key, 0) + int(c)
                 summaries[group] = _reduce(counts, k)
         groups, keys, counts = [], [], []
