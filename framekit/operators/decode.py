@@ -16,9 +16,6 @@ from ..functions.avro_schema import Primitive
 from ..functions.json_binding import bind_json, json_violations
 from ..sources.catalog import SchemaCatalog
 
-DECODE_ERRORS = ("short_frame", "bad_magic", "unknown_schema", "incompatible_schema", "bad_payload")
-
-
 def split_frames(df: DataFrame, sides=("key", "value")) -> DataFrame:
     """One row per record and non-null side: side, length, magic, schema_id,
     payload. No check of magic or id is made."""
