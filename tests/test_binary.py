@@ -31,7 +31,8 @@ def catalog():
     ])
 
 
-# (framed hex, expected (first_name, last_name, customer_id) read as version 1, or error)
+# (framed hex, expected (first_name, last_name, customer_id) read as version 1, or error).
+# Made up for the test, including the deliberately broken frames and payloads.
 VALUE_VECTORS = [
     ("00000000010641646" "10A4279726F6EA68BB09909", ("Ada", "Byron", 1234567891)),
     ("0000000001000000", ("", "", 0)),
@@ -86,12 +87,14 @@ def test_key_vectors(spark, catalog):
     df = spark.createDataFrame([(bytes.fromhex("00000000020861636D65A68BB09909"),)], "key binary")
     r = decode_avro_column(df, catalog, "key", "transcoded-key").first()
     assert (r.client, r.clientID, r.error) == ("acme", 1234567891, None)
+    # Made-up keys: one framed string, one unframed text, one too short.
     df = spark.createDataFrame([(bytes.fromhex("00000000041431323334353637383931"),), (b"12345",), (b"1234",)], "key binary")
     got = [(r.k_value, r.k_error) for r in decode_string_column(df, catalog, "key", "k_").collect()]
     assert got == [("1234567891", None), (None, "bad_magic"), (None, "short_frame")]
 
 
 def test_split_frames(spark):
+    # Made-up frames: empty, one short and one with a bad magic byte.
     df = spark.createDataFrame([(1, b"", bytes.fromhex("0000000001AB")), (2, None, b"\x07")], "offset long, key binary, value binary")
     got = sorted((r.offset, r.side, r.length, r.magic, r.schema_id, r.payload) for r in split_frames(df).collect())
     assert got == [(1, "key", 0, None, None, None), (1, "value", 6, 0, 1, bytearray(b"\xab")), (2, "value", 1, 7, None, None)]
