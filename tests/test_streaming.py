@@ -260,3 +260,35 @@ def test_writers(spark, tables, scratch):
     lines = decoding.export_decoded_json_lines(spark, tables)
     write_json_lines(lines, q, os.path.join(scratch, "export"))
     assert spark.read.text(os.path.join(scratch, "export", "lines")).count() == lines.count()
+
+
+def test_export_quarantine_and_migration_streams(spark, tables, scratch):
+    src = os.path.join(scratch, "src")
+    _split(tables, "avro_topic", src, 2)
+    cat = table_path(tables, "schema_catalog")
+    out, ckpt = os.path.join(scratch, "export"), os.path.join(scratch, "ckpt-export")
+    _run(jobs.export_lines_stream(spark, src, cat, out, ckpt, available_now=True, max_files=1))
+    # Copies landing in different batches each give a line: compare distinct lines.
+    lines = {r.value for r in spark.read.text(os.path.join(out, "lines")).collect()}
+    assert lines == {r.line for r in decoding.export_decoded_json_lines(spark, tables).collect()}
+
+    qout, qckpt = os.path.join(scratch, "q"), os.path.join(scratch, "ckpt-q")
+    _run(jobs.quarantine_stream(spark, src, cat, qout, qckpt, available_now=True, max_files=1))
+    got_q = spark.read.parquet(os.path.join(qout, "quarantine")).select("partition", "offset", "side", "reason").distinct()
+    want_q = decoding.quarantine_undecodable(spark, tables).select("partition", "offset", "side", "reason")
+    assert _rows(got_q, want_q.columns) == _rows(want_q, want_q.columns)
+    main = spark.read.parquet(os.path.join(qout, "main")).select("partition", "offset").distinct()
+    assert main.count() == decoding.decodable_records(spark, tables).count()
+
+    fout, fckpt = os.path.join(scratch, "f"), os.path.join(scratch, "ckpt-f")
+    q = jobs.quarantine_stream(spark, src, cat, fout, fckpt, fail_fast=True, available_now=True, max_files=1)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+
+    mout, mckpt = os.path.join(scratch, "m"), os.path.join(scratch, "ckpt-m")
+    _run(jobs.migrate_stream(spark, src, cat, mout, mckpt, available_now=True, max_files=1))
+    from framekit.plans import encoding
+
+    got = spark.read.parquet(os.path.join(mout, "topic")).select("key", "value")
+    want = encoding.reencode_to_latest_schema(spark, tables).select("key", "value")
+    assert _rows(got, ["key", "value"]) == _rows(want, ["key", "value"])
