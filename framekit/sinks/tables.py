@@ -16,16 +16,19 @@ def write_deduplicated(df: DataFrame, path: str) -> None:
     dedupe_records(df).write.mode("overwrite").partitionBy("partition").parquet(path)
 
 
-def write_quarantine(quarantined: DataFrame, path: str, fail_fast: bool = False) -> None:
-    """Write the quarantine table of (partition, offset, side, reason, raw).
+def fail_on_first(quarantined: DataFrame) -> None:
+    """Stop the job at the first failing record, with its coordinates and
+    reason in the error; return quietly when nothing failed."""
+    msg = F.format_string("undecodable %s at partition %d offset %d: %s",
+                          F.col("side"), F.col("partition"), F.col("offset"), F.col("reason"))
+    quarantined.select(F.raise_error(msg).alias("failed")).write.format("noop").mode("overwrite").save()
+
 
-    With ``fail_fast`` the job stops at the first failing record instead,
-    with its coordinates and reason in the error.
-    """
+def write_quarantine(quarantined: DataFrame, path: str, fail_fast: bool = False) -> None:
+    """Write the quarantine table of (partition, offset, side, reason, raw),
+    or with ``fail_fast`` stop at the first failing record instead."""
     if fail_fast:
-        msg = F.format_string("undecodable %s at partition %d offset %d: %s",
-                              F.col("side"), F.col("partition"), F.col("offset"), F.col("reason"))
-        quarantined.select(F.raise_error(msg).alias("failed")).write.format("noop").mode("overwrite").save()
+        fail_on_first(quarantined)
         return
     quarantined.write.mode("overwrite").parquet(path)
 
