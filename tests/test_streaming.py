@@ -292,3 +292,25 @@ def test_export_quarantine_and_migration_streams(spark, tables, scratch):
     got = spark.read.parquet(os.path.join(mout, "topic")).select("key", "value")
     want = encoding.reencode_to_latest_schema(spark, tables).select("key", "value")
     assert _rows(got, ["key", "value"]) == _rows(want, ["key", "value"])
+
+
+def test_landing_resumes_after_a_stop(spark, tables, scratch):
+    staged = _split(tables, "avro_topic", os.path.join(scratch, "staged"), 4)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cat = table_path(tables, "schema_catalog")
+    for p in staged[:2]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    _run(jobs.land_topic(spark, src, cat, out, ckpt, available_now=True, max_files=1))
+    batches_before = sorted(os.listdir(os.path.join(out, "table")))
+    for p in staged[2:]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    _run(jobs.land_topic(spark, src, cat, out, ckpt, available_now=True, max_files=1))
+    batches_after = sorted(os.listdir(os.path.join(out, "table")))
+    # The restart read only the new files: two more batches, the first two untouched.
+    assert [b for b in batches_after if b.startswith("batch_id=")] == [f"batch_id={i}" for i in range(4)]
+    assert set(batches_before) <= set(batches_after)
+    want = decoding.archive_topic_table(spark, tables)
+    got = jobs.read_landed(spark, out)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
