@@ -314,3 +314,15 @@ def test_landing_resumes_after_a_stop(spark, tables, scratch):
     want = decoding.archive_topic_table(spark, tables)
     got = jobs.read_landed(spark, out)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_replayed_batch_leaves_no_duplicates(spark, scratch):
+    from framekit.sinks.files import read_batches, write_batch
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "offset long, v string")
+    path = os.path.join(scratch, "t")
+    write_batch(df, path, 0)
+    write_batch(df, path, 1)
+    write_batch(df.limit(1), path, 1)  # the replay of batch 1 replaces its first attempt
+    got = sorted((r.batch_id, r.offset) for r in read_batches(spark, path).collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
