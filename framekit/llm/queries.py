@@ -2,11 +2,52 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from framekit.llm.hypervectors import language_of, learn_languages
 from framekit.llm.jaccard_join import jaccard_components
+from framekit.llm.multiprobe import nearest
+from framekit.llm.packing import pack_documents
+from framekit.llm.prefix_tokens import prefix_counts
 from framekit.llm.shared import read_table
 
+MOST_TOKENS = 1024
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), MOST_TOKENS)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a sequence."""
+    docs = read_table(spark, tables_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), prefix_counts(F.col("text"), tokenizer_file()).alias("count"))
+    return counted.select("doc_id", "n_bytes", F.col("count.total").alias("n_tokens"), (F.col("count.total") > MOST_TOKENS).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    prototypes = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), prototypes).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of shingles and the component of near-duplicates it is in."""
