@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framekit.llm.credentials import known_credentials, learn_formats, secret_scan
+from framekit.llm.host_trust import judge_pages
 from framekit.llm.hypervectors import language_of, learn_languages
+from framekit.llm.identifiers import personal_data
 from framekit.llm.jaccard_join import jaccard_components
+from framekit.llm.licenses import license_scan, word_counts
 from framekit.llm.multiprobe import nearest
 from framekit.llm.packing import pack_documents
 from framekit.llm.prefix_tokens import prefix_counts
 from framekit.llm.shared import read_table
+from framekit.llm.templates import find_leaks
 
 MOST_TOKENS = 1024
 
@@ -22,12 +27,40 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets, by keyword, by prefix and by format."""
+    docs = read_table(spark, tables_dir, "documents")
+    automaton = learn_formats(known_credentials(docs))
+    return docs.select("doc_id", secret_scan(F.col("text"), automaton).alias("found")).select("doc_id", "found.*")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names or units."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licence phrases and the licences they and known notices name."""
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", license_scan(F.col("text"), word_counts(docs)).alias("found")).select("doc_id", "found.*")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's personal data, by format and by the words before it."""
+    return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return judge_pages(read_table(spark, tables_dir, "pages"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), MOST_TOKENS)

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's folder for intermediate tables: spark.checkpoint.dir, or
+    where a session names none, a folder under its warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = context.getConf().get("spark.checkpoint.dir")
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and go on from there.
+    """Write ``df`` to the shared folder and go on from there.
 
-    Later stages read the written rows, so a lost executor costs a reread. The
-    folder is spark.checkpoint.dir; where a session names none, a folder under
-    its warehouse, which is shared as well.
+    Later stages read the written rows, so a lost executor costs a reread.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        named = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-        spark.sparkContext.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
