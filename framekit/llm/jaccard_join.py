@@ -53,14 +53,17 @@ def jaccard_components(
     with nothing. ``percent`` is the threshold in hundredths, at least 80.
 
     Returns doc_id, n_shingles and component_id (the smallest linked id), one
-    row per distinct id and set. Rows without an id can't be named in a link
-    and are left out; other columns of ``docs`` are ignored.
+    row per id. Of an id with several texts, the one with the smallest
+    fingerprint counts. Rows without an id can't be named in a link and are
+    left out; other columns of ``docs`` are ignored.
     """
     if percent < 80:
         raise ValueError("the sketch sizes hold for thresholds of 80 and more")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("id is not null")
-    sketches = cut_lineage(texts.mapInArrow(_sketcher(width), "id long, n long, f1 long, f2 long, low array<long>").distinct())
+    sketches = texts.mapInArrow(_sketcher(width), "id long, n long, f1 long, f2 long, low array<long>")
+    sketches = sketches.groupBy("id").agg(F.min(F.struct("f1", "f2", "n", "low")).alias("s")).select("id", "s.*")
+    sketches = cut_lineage(sketches)
 
     filled = sketches.where("n > 0")
     classes = filled.groupBy("f1", "f2").agg(F.min("id").alias("rep"))
@@ -195,7 +198,7 @@ def _search_blocks(sets: DataFrame, percent: int) -> DataFrame:
 
     dealt = keyed.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     found = map_groups(dealt.select("key", "block", "id", "items"), ["key", "block"], run, "id long, comp long")
-    return cut_lineage(sets.select("id").join(found, "id", "left").select("id", F.coalesce("comp", "id").alias("comp")))
+    return cut_lineage(sets.select("id").join(found, "id", "left").select("id", F.coalesce("comp", "id").alias("comp")).distinct())
 
 
 def _search_between(sets: DataFrame, first: DataFrame, percent: int) -> DataFrame:

@@ -34,17 +34,21 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has long columns a and b. Returns node and root, one row for each
     node of an edge. Each turn points every node at its smallest neighbour,
-    follows the pointers once more and contracts the graph, so long chains take
-    a number of turns that grows with the logarithm of their length.
+    follows the pointers to their ends, doubling their length at every step, and
+    contracts the graph.
     """
     edges = cut_lineage(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     roots = None
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         near = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-        near = cut_lineage(near.select("node", F.least("node", "low").alias("up")))
-        top = near.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        step = cut_lineage(near.join(top, "up").select("node", F.col("top").alias("root")))
+        step = cut_lineage(near.select("node", F.least("node", "low").alias("root")))
+        moved = True
+        while moved:
+            further = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            further = cut_lineage(step.join(further, "root"))
+            moved = not further.where("next <> root").isEmpty()
+            step = further.select("node", F.col("next").alias("root"))
         if roots is None:
             roots = step
         else:
