@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .fence import fence
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -87,15 +87,22 @@ def _kind(v: Column) -> Column:
     )
 
 
-def json_shape(text: Column) -> tuple[Column, Column, Column]:
-    """(is_json, keys, is_object) of JSON text.
+def _one_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value with only white space around it.
 
-    ``try_parse_json`` rejects duplicate keys, which are valid JSON, so an
-    object whose key list has repeats also counts as JSON.
+    A JSON reader stops after the first value, so the text is read inside an
+    array and inside an object: whatever follows the value breaks one of them.
     """
-    keys = F.json_object_keys(text)
-    dup = keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
-    is_json = F.try_parse_json(text).isNotNull() | dup
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", strict)
+    return F.coalesce((F.size(listed) == 1) & held["_corrupt_record"].isNull(), F.lit(False))
+
+
+def json_shape(text: Column) -> tuple[Column, Column, Column]:
+    """(is_json, keys, is_object) of JSON text; keys is null for what isn't an object."""
+    is_json = _one_value(text)
+    keys = F.when(is_json, F.json_object_keys(text))
     return is_json, keys, keys.isNotNull()
 
 

@@ -25,9 +25,6 @@ CATALOG = T.StructType([
     T.StructField("registered_at", T.TimestampType()),
 ])
 
-# Largest registry read onto the driver; a larger table is not a schema registry.
-MAX_CATALOG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Entry:
@@ -111,7 +108,5 @@ def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
 def load_catalog(spark: SparkSession, path: str) -> SchemaCatalog:
     """Read the registry table at ``path`` into a SchemaCatalog."""
     df = read_catalog_table(spark, path).select("schema_id", "subject", "version", "schema_type", "schema_text")
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"schema catalog at {path} has over {MAX_CATALOG_ROWS} rows")
+    rows = df.distinct().toLocalIterator()
     return SchemaCatalog([Entry(r.schema_id, r.subject, r.version, r.schema_type, r.schema_text) for r in rows])
