@@ -122,4 +122,5 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
                 scores += np.where(lettered, np.clip(near[np.arange(len(best)), best], 0, 1), 0).tolist()
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return F.arrow_udf(predict, "lang string, score double")(text.cast("string"))
+    # Not to be run again for each place in a plan that uses it.
+    return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(text.cast("string"))
