@@ -99,6 +99,17 @@ def _one_value(text: Column) -> Column:
     return F.coalesce((F.size(listed) == 1) & held["_corrupt_record"].isNull(), F.lit(False))
 
 
+def _numbers_as_text(text: Column) -> Column:
+    """JSON text with every number in quotes, so that parsing keeps its digits.
+
+    Strings are matched whole, which leaves digits inside them alone. The mark is
+    a control character, which valid JSON never holds.
+    """
+    token = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+    marked = F.regexp_replace(text, F.lit(token), F.lit("$1\x01$2\x01"))
+    return F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
+
+
 def json_shape(text: Column) -> tuple[Column, Column, Column]:
     """(is_json, keys, is_object) of JSON text; keys is null for what isn't an object."""
     is_json = _one_value(text)
@@ -134,13 +145,18 @@ def bind_json(df: DataFrame, text: Column, schema: JsonRecordSchema, *, allow_ex
     """
     df = _staged(df, text, schema, prefix)
     v, keys = F.col(f"{prefix}__v"), F.col(f"{prefix}__keys")
+    quoted = _numbers_as_text(text)
     bad = F.lit(False)
     values = {}
     for f in schema.fields:
         fv = v.getField(f.name)
         k = F.col(f"{prefix}__k_{f.name}")
+        # Only rows that hold such a number parse the text again.
+        written = F.from_json(quoted, f"`{f.name}` string").getField(f.name)
         if f.kind == "integer":
-            as_num = F.try_variant_get(fv, "$", "int")
+            whole = F.regexp_extract(written, r"^-?[0-9]+", 0).try_cast("int")
+            as_num = F.when(k == "integer", F.try_variant_get(fv, "$", "int")).when(
+                written.rlike("[eE]"), F.try_variant_get(fv, "$", "int")).otherwise(whole)
             txt = fv.cast("string")
             as_text = F.when(txt.rlike(_INT_TEXT), txt.try_cast("int"))
             default = F.lit(f.default).cast("int") if f.has_default else F.lit(None).cast("int")
@@ -159,7 +175,8 @@ def bind_json(df: DataFrame, text: Column, schema: JsonRecordSchema, *, allow_ex
                 F.when(k == "absent", default)
                 .when(k == "null", F.lit(None).cast("string"))
                 .when(k == "string", fv.cast("string"))
-                .when(k.isin("integer", "decimal", "double", "boolean"), F.to_json(fv))
+                .when(k.isin("integer", "boolean"), F.to_json(fv))
+                .when(k.isin("decimal", "double"), F.coalesce(written, F.to_json(fv)))
             )
             values[f"{prefix}__b_{f.name}"] = val
             ok = ~k.isin("object", "array", "other")

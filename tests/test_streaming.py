@@ -33,6 +33,14 @@ def _run(query):
     assert query.exception() is None
 
 
+def _assert_log(topic):
+    """Offsets of each partition run from 0 without gaps or repeats."""
+    found = {}
+    for r in topic.select("partition", "offset").collect():
+        found.setdefault(r.partition, []).append(r.offset)
+    assert found and all(sorted(x) == list(range(len(x))) for x in found.values())
+
+
 def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
@@ -108,6 +116,7 @@ def test_relay_sinks_receive_the_same_records(spark, tables, scratch):
     assert logged == sorted("Avro Message : " + r.line for r in want)
     assert relayed.count() == len(want)
     assert relayed.filter(F.col("key").isNotNull()).count() == 0
+    _assert_log(relayed)
     metrics = spark.read.parquet(os.path.join(out, "metrics")).agg(F.sum("records"), F.sum("quarantined")).first()
     assert metrics[0] == spark.read.parquet(table_path(tables, "avro_topic")).count()
     assert metrics[1] == spark.read.parquet(os.path.join(out, "quarantine")).count()
@@ -130,6 +139,9 @@ def test_tail_lines_equal_batch(spark, tables, scratch, kind):
 
     job = user.tail_json_topic if kind == "json" else user.tail_key_value_topic
     assert got == sorted(r.line for r in job(spark, tables).collect())
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert bad.count() == spark.read.parquet(src).count() - len(got)
+    assert bad.filter("reason is null").count() == 0
 
 
 def test_throughput_stream_equals_batch(spark, tables, scratch):
@@ -196,12 +208,15 @@ def test_transcode_and_reverse_streams(spark, tables, scratch):
     topic = spark.read.parquet(os.path.join(out, "topic"))
     want = encoding.transcode_to_json_topic(spark, tables)
     assert _rows(topic, ["key", "value", "partition"]) == _rows(want, ["key", "value", "partition"])
+    _assert_log(topic)
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
     undecodable = decoding.decode_evolved_values(spark, tables).filter("error is not null").count()
     assert bad.count() == undecodable
     back, ckpt2 = os.path.join(scratch, "back"), os.path.join(scratch, "ckpt2")
     _run(jobs.json_to_avro_stream(spark, os.path.join(out, "topic"), cat, back, ckpt2, available_now=True))
-    assert spark.read.parquet(os.path.join(back, "topic")).count() == topic.count()
+    returned = spark.read.parquet(os.path.join(back, "topic"))
+    assert returned.count() == topic.count()
+    _assert_log(returned)
 
 
 def test_end_to_end_stream_stages(spark, tables, scratch):
