@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog_checks, decoding, encoding, monitoring, requests, tables, user
+from .plans import catalog_checks, decoding, encoding, monitoring, requests, tables, upkeep, user
 
 # Job name -> function of (spark, tables_dir), one per batch job.
 JOBS = {
@@ -26,6 +26,9 @@ JOBS = {
     "decode_string_keys": decoding.decode_string_keys,
     "quarantine_undecodable": decoding.quarantine_undecodable,
     "decodable_records": decoding.decodable_records,
+    "quarantine_fail_fast": upkeep.first_failures,
+    "erase_customer_records": upkeep.erased_records,
+    "restore_archived_topics": upkeep.restored_records,
     "check_json_contract": decoding.check_json_contract,
     "archive_topic_to_table": decoding.archive_topic_table,
     "archive_json_topic_to_table": decoding.archive_json_topic_table,
