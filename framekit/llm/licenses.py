@@ -1,15 +1,16 @@
 """Licence notices found through their rarest words.
 
 The index holds, for every word of the known notices, the notices and places it
-stands in. A file looks up only the rarest of its words that the index knows;
-each occurrence says where the notice would have to begin, and places on which
-many words agree are candidates. A candidate counts once the notice's key
-phrase stands there as well.
+stands in. For each notice whose key phrase a file could hold, the file looks up
+the rarest of the notice's words that it has; each occurrence says where the
+notice would have to begin, and places on which many words agree are candidates.
+A candidate counts once the key phrase stands there as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved", "All rights reserved."),
 ]
 
-RARE = 12  # words of a file that are looked up
-AGREE = 0.6  # share of the looked-up words of a notice that must agree on its place
+RARE = 12  # words that a file looks up for each notice
+AGREE = 0.6  # share of the notice's places with these words that must agree on its beginning
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -48,7 +49,7 @@ def _hashes(text: str) -> np.ndarray:
 
 def word_counts(docs: DataFrame, text_col: str = "text", notices: list[tuple[str, str, str]] | None = None) -> dict[int, int]:
     """Number of documents that hold each word of the notices, over all documents."""
-    vocabulary = np.unique(_hashes(" ".join(n[2] for n in notices or NOTICES)))
+    vocabulary = np.unique(_hashes(" ".join(f"{key} {text}" for _, key, text in notices or NOTICES)))
 
     def count(batches):
         total = np.zeros(len(vocabulary), np.int64)
@@ -64,19 +65,27 @@ def word_counts(docs: DataFrame, text_col: str = "text", notices: list[tuple[str
     return {r["word"]: r["docs"] for r in rows.collect()}  # one row for each word of the notices
 
 
+class Notice(NamedTuple):
+    label: str
+    phrase: np.ndarray  # hashes of the key phrase's words
+    key: np.ndarray  # numbers of the key phrase's words
+    places: dict[int, np.ndarray]  # places of each word, the rarest word first
+    length: int
+
+
 class Index:
-    """Places of the notices' words, and the rarity of each word."""
+    """Places of the notices' words, in order of rarity."""
 
     def __init__(self, counts: dict[int, int], notices: list[tuple[str, str, str]], phrases: dict[str, str]):
-        self.notices = [(label, _hashes(key), _hashes(text)) for label, key, text in notices]
         self.phrases = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
-        places: dict[int, list[tuple[int, int]]] = {}
-        for n, (_, _, text) in enumerate(self.notices):
-            for k, word in enumerate(text.tolist()):
-                places.setdefault(word, []).append((n, k))
-        self.places = places
-        self.words = np.array(sorted(places), np.uint64)
-        self.docs = np.array([counts.get(int(w), 0) for w in self.words.view(np.int64)])
+        self.words = np.unique(np.concatenate([_hashes(f"{key} {text}") for _, key, text in notices]))
+        docs = np.array([counts.get(w, 0) for w in self.words.view(np.int64).tolist()])
+        self.notices = []
+        for label, key, text in notices:
+            phrase, text = _hashes(key), np.searchsorted(self.words, _hashes(text))
+            kinds = np.unique(text)
+            places = {w: np.flatnonzero(text == w) for w in kinds[np.lexsort((kinds, docs[kinds]))].tolist()}
+            self.notices.append(Notice(label, phrase, np.searchsorted(self.words, phrase), places, len(text)))
 
     def phrase_starts(self, words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
@@ -87,24 +96,21 @@ class Index:
     def labels(self, words: np.ndarray, known: np.ndarray, which: np.ndarray) -> tuple[set[str], float]:
         """Labels of the notices in a text. ``known`` are the places of words
         in the index, ``which`` their numbers there."""
-        kinds = np.unique(which)
-        rare = kinds[np.lexsort((kinds, self.docs[kinds]))][:RARE]
-        chosen = np.isin(which, rare)
-        votes: dict[tuple[int, int], int] = {}
-        for place, word in zip(known[chosen].tolist(), self.words[which[chosen]].tolist()):
-            for n, k in self.places[word]:
-                votes[n, place - k] = votes.get((n, place - k), 0) + 1
-        looked_up = set(self.words[rare].tolist())
+        held = np.zeros(len(self.words), bool)
+        held[which] = True
         found, best = set(), 0.0
-        for (n, start), agree in votes.items():
-            label, key, text = self.notices[n]
-            share = agree / sum(w in looked_up for w in text.tolist())
-            if share < AGREE or label in found and share <= best:
+        for notice in self.notices:
+            if not held[notice.key].all():
                 continue
-            near = words[max(0, start - 2) : start + len(text) + 2]
-            if len(self.phrase_starts(near, key)):
-                found.add(label)
-                best = max(best, min(1.0, share))
+            rare = [w for w in notice.places if held[w]][:RARE]
+            begins = [np.subtract.outer(known[which == w], notice.places[w]).ravel() for w in rare]
+            starts, agree = np.unique(np.concatenate(begins), return_counts=True)
+            share = agree / sum(len(notice.places[w]) for w in rare)
+            for k in np.flatnonzero(share >= AGREE).tolist():
+                near = words[max(0, starts[k] - 2) : max(0, starts[k] + notice.length + 2)]
+                if len(self.phrase_starts(near, notice.phrase)):
+                    found.add(notice.label)
+                    best = max(best, float(share[k]))
         return found, best
 
 

@@ -15,7 +15,7 @@ from framekit.llm.credentials import base_spans, format_score, known_credentials
 from framekit.llm.hypervectors import language_of, learn_languages
 from framekit.llm.identifiers import personal_data
 from framekit.llm.jaccard_join import jaccard_components
-from framekit.llm.licenses import license_scan, word_counts
+from framekit.llm.licenses import NOTICES, license_scan, word_counts
 from framekit.llm.packing import pack_documents, pack_lengths
 from framekit.llm.prefix_tokens import PrefixCounter, longest_within, prefix_counts, tokens_before
 from framekit.llm.templates import find_leaks
@@ -153,6 +153,13 @@ def test_licences(spark):
     assert all(r.n_base == 0 and r.labels == "" for r in rows[: len(ODD)])
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    whole = " and then ".join(text for _, _, text in NOTICES)
+    docs = table(spark, [whole, "plain words", *ODD])
+    row = docs.select("doc_id", license_scan(F.col("text"), word_counts(docs)).alias("f")).orderBy("doc_id").first()
+    assert row.f.labels.split(",") == sorted({label for label, _, _ in NOTICES})
+
+
 def test_formats_of_known_secrets_are_found_elsewhere(spark):
     # Credentials made up for the test.
     rng = random.Random(7)
