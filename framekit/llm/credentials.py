@@ -27,7 +27,7 @@ KINDS = ("assign", "access", "hex", "format")
 
 SAMPLE = 2000  # known credentials that the automaton learns from
 FEWEST = 20  # with fewer, nothing is learned
-LONGEST = 64  # symbols of a string that count
+LONGEST = 64  # characters of the longest credential that is learned from
 SURE = 0.05  # chance of keeping two states apart that are one
 ENOUGH = 8  # a state seen less often has no say of its own
 
@@ -36,7 +36,7 @@ Automaton = tuple[list[dict[str, tuple[int, float]]], list[float], float]
 
 def symbols(text: str) -> str:
     """Each character's class: digit, a-f, g-z, A-F, G-Z, or itself."""
-    return text[:LONGEST].translate(_CLASSES)
+    return text.translate(_CLASSES)
 
 
 _CLASSES = {
@@ -158,8 +158,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def known_credentials(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """At most SAMPLE distinct values that stand after a keyword or a known prefix,
-    drawn evenly from all documents by hash."""
+    """At most SAMPLE distinct values of 16 to LONGEST characters that stand after a
+    keyword or a known prefix, drawn evenly from all documents by hash."""
 
     def values(batches):
         for batch in batches:
@@ -167,7 +167,8 @@ def known_credentials(docs: DataFrame, text_col: str = "text") -> list[str]:
             for text in batch.column(0).to_pylist():
                 found.update(m[2] for m in ASSIGN.finditer(text or "") if len(m[2]) >= 16)
                 found.update(ACCESS.findall(text or "") if "AKIA" in (text or "") else ())
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["value"])
+            found = sorted(x for x in found if len(x) <= LONGEST)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["value"])
 
     rows = docs.select(F.col(text_col).cast("string")).mapInArrow(values, "value string").distinct()
     return [r["value"] for r in rows.orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()]
