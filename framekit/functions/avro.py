@@ -6,8 +6,12 @@ the position on. Every row names its own writer by the id in its frame, so each
 step is a ``CASE`` over the writer ids the plan knows. The chain stays in the
 JVM and keeps each expression small, whatever the number of fields.
 
-Supported types are those a flat record of the registry uses: null, boolean,
-int, long, string, bytes, and unions of null with one of them.
+That serves flat records of null, boolean, int, long, string, bytes and unions
+of these. Rows whose writer has other types (floating point, enums, arrays, maps,
+nested records, ...) are read by ``framekit.functions.avro_rows`` in Arrow batches.
+
+Writers of one layout share their steps, so a plan grows with the layouts in the
+catalog and not with its schemas.
 """
 
 from __future__ import annotations
@@ -16,13 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import binary as B
+from .avro_rows import decode_rows
 from .avro_schema import Field, Primitive, Record, Union, resolves, spark_type
+from .fence import fence
 
 BAD_PAYLOAD = "bad_payload"
 INCOMPATIBLE = "incompatible_schema"
 
 _LEN_MAX = 10  # a long varint
 _INT_MAX = 5  # an int varint
+_FLAT = ("null", "boolean", "int", "long", "string", "bytes")
 
 
 def _is_null(t) -> bool:
@@ -36,6 +43,37 @@ def _fields_of(schema) -> list[Field]:
     return [Field("value", schema)]
 
 
+def _as_record(schema) -> Record:
+    return schema if isinstance(schema, Record) else Record("", tuple(_fields_of(schema)))
+
+
+def _is_flat(t, logical: bool) -> bool:
+    """Can the expressions read this type? With ``logical``, not where it has one."""
+    if isinstance(t, Union):
+        return len([b for b in t.branches if not _is_null(b)]) < 2 and all(_is_flat(b, logical) for b in t.branches)
+    return isinstance(t, Primitive) and t.name in _FLAT and not (logical and t.logical)
+
+
+def _layouts(writers: dict[int, object], reader) -> tuple[dict[int, list[int]], dict[int, object], set[int]]:
+    """Schema ids by layout, each layout's schema, and the layouts that the
+    expressions can read."""
+    ids: dict[str, list[int]] = {}
+    for i, w in writers.items():
+        ids.setdefault(repr([(f.name, f.type) for f in _fields_of(w)]), []).append(i)
+    asked = {f.name: f.type for f in _fields_of(reader)}
+    schemas = {k: writers[found[0]] for k, found in enumerate(ids.values())}
+    flat = {
+        k for k, w in schemas.items()
+        if all(_is_flat(f.type, False) and (f.name not in asked or _is_flat(asked[f.name], True) or _is_widened(asked[f.name])) for f in _fields_of(w))
+    }
+    return dict(enumerate(ids.values())), schemas, flat
+
+
+def _is_widened(t) -> bool:
+    """A reader's float or double, which a writer's int or long casts to."""
+    return isinstance(t, Primitive) and t.name in ("float", "double")
+
+
 def _read_primitive(name: str, payload: Column, pos: Column, vi: tuple, vl: tuple):
     """(value, new_pos, failed) for one primitive at ``pos``; ``vi`` and ``vl``
     are the (raw, length) columns of the int- and long-sized varint there."""
@@ -85,6 +123,7 @@ def decode_avro(
     """
     b = F.col(col)
     sid, err, pos, pay = f"{prefix}schema_id", f"{prefix}error", f"__{prefix}pos", f"__{prefix}payload"
+    lay, deep = f"__{prefix}layout", f"__{prefix}deep"
     compatible = {i: w for i, w in writers.items() if resolves(w, reader)}
     incompatible_ids = [i for i in writers if i not in compatible]
     status = B.frame_status(b, list(writers))
@@ -92,31 +131,43 @@ def decode_avro(
         status = F.when(status == F.lit("unknown_schema"), F.lit(unknown_ids_error)).otherwise(status)
     if incompatible_ids:
         status = F.when(status.isNull() & B.frame_schema_id(b).isin(incompatible_ids), F.lit(incompatible)).otherwise(status)
+    ids, layouts, flat = _layouts(compatible, reader)
+    layout = F.lit(None).cast("int")
+    for k, members in ids.items():
+        layout = F.when(B.frame_schema_id(b).isin(members), F.lit(k)).otherwise(layout)
     df = df.withColumns({
         sid: B.frame_schema_id(b),
         err: status,
         pay: B.frame_payload(b),
         pos: F.lit(1),
+        lay: layout,
     })
-    # Per-writer field programs, run step by step.
-    programs = {i: _program(w) for i, w in compatible.items()}
+    others = {k: w for k, w in layouts.items() if k not in flat}
+    if others:
+        asks = F.col(err).isNull() & F.col(lay).isin(list(others))
+        df = df.withColumn(deep, decode_rows(F.when(asks, F.col(pay)), F.col(lay), {k: _as_record(w) for k, w in others.items()}, _as_record(reader)))
+        df = df.withColumn(err, F.when(asks & F.col(pay).isNotNull() & ~F.col(deep)["ok"], F.lit(BAD_PAYLOAD)).otherwise(F.col(err)))
+    # Field programs of each layout, run step by step.
+    programs = {k: _program(layouts[k]) for k in flat}
     steps = max((len(p) for p in programs.values()), default=0)
     for j in range(steps):
-        df = _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready=j > 0, last=j + 1 == steps)
+        df = _run_step(df, j, programs, lay, err, pos, pay, prefix, windows_ready=j > 0, last=j + 1 == steps)
     # Reader projection.
     out = {}
     for rf in _fields_of(reader):
         target = spark_type(rf.type)
         expr = None
-        for i, w in compatible.items():
+        for i, w in layouts.items():
             wf = next((f for f in _fields_of(w) if f.name == rf.name), None)
-            if wf is not None:
+            if i in others:
+                v = F.col(deep)["row"][rf.name]
+            elif wf is not None:
                 v = F.col(_wcol(prefix, i, wf.name)).cast(target)
             elif rf.has_default and rf.default is not None:
                 v = F.lit(rf.default).cast(target)
             else:
                 v = F.lit(None).cast(target)
-            cond = F.col(sid) == F.lit(i)
+            cond = F.col(lay) == F.lit(i)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         if expr is None:
             expr = F.lit(None).cast(target)
@@ -127,19 +178,6 @@ def decode_avro(
     return df.drop(*scratch)
 
 
-def fence(c: Column) -> Column:
-    """Return ``c`` unchanged, behind a cheap non-deterministic guard.
-
-    The decoder is a chain of projections whose columns each refer to the
-    previous step several times. Catalyst pushes a filter on a decoded column
-    down through projections by inlining their expressions, which would
-    multiply at every step; it never pushes a predicate through a projection
-    holding a non-deterministic expression, so the guard keeps filters above
-    the decoder. ``spark_partition_id() >= 0`` is always true.
-    """
-    return F.when(F.spark_partition_id() >= F.lit(0), c)
-
-
 def _wcol(prefix: str, wid: int, name: str) -> str:
     return f"__{prefix}w{wid}_{name}"
 
@@ -179,7 +217,7 @@ def _has_longs(programs) -> bool:
     return False
 
 
-def _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready: bool = False, last: bool = True) -> DataFrame:
+def _run_step(df, j, programs, lay, err, pos, pay, prefix, windows_ready: bool = False, last: bool = True) -> DataFrame:
     payload, p = F.col(pay), F.col(pos)
     w0, w1, avail = f"__{prefix}w0", f"__{prefix}w1", f"__{prefix}avail"
     ir, il, lr, ll = f"__{prefix}ir", f"__{prefix}il", f"__{prefix}lr", f"__{prefix}ll"
@@ -211,7 +249,7 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready: bool =
         if j >= len(prog):
             continue
         name, (kind, t) = prog[j]
-        mine = (F.col(sid) == F.lit(wid)) & F.col(err).isNull()
+        mine = (F.col(lay) == F.lit(wid)) & F.col(err).isNull()
         if kind == "plain":
             v, np_, failed = _read_primitive(t.name, payload, p, vi, vl)
             values[_wcol(prefix, wid, name)] = F.when(mine & ~failed, v)
@@ -232,7 +270,7 @@ def _run_step(df, j, programs, sid, err, pos, pay, prefix, windows_ready: bool =
                 np_ = F.when(hit, bpos).otherwise(np_)
                 failed = F.when(hit, bfail).otherwise(failed)
             values[_wcol(prefix, wid, name)] = F.when(mine & ~failed, v_expr) if v_expr is not None else F.lit(None)
-        cond = F.col(sid) == F.lit(wid)
+        cond = F.col(lay) == F.lit(wid)
         new_pos = F.when(cond, np_) if new_pos is None else new_pos.when(cond, np_)
         fail = F.when(cond, failed) if fail is None else fail.when(cond, failed)
     cols = dict(values)

@@ -10,11 +10,17 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.sql import types as T
+
 # The Avro primitive type names.
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
-# Attributes kept by Parsing Canonical Form, in the order it writes them.
-CANONICAL_ATTRS = ("name", "type", "fields", "symbols", "items", "values", "size")
+# Logical types that have a Spark type, by the primitive that carries them.
+LOGICAL = {
+    ("int", "date"): T.DateType(),
+    ("long", "timestamp-millis"): T.TimestampType(),
+    ("long", "timestamp-micros"): T.TimestampType(),
+}
 
 # Writer-to-reader promotions allowed by Avro schema resolution.
 PROMOTIONS = {
@@ -31,6 +37,7 @@ class SchemaError(ValueError):
 @dataclass(frozen=True)
 class Primitive:
     name: str
+    logical: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,11 +66,32 @@ class Record:
 
 
 @dataclass(frozen=True)
-class Named:
-    """Enum, fixed, array or map: parsed for validation and canonical form only."""
+class Enum:
+    fullname: str
+    symbols: tuple
+
+
+@dataclass(frozen=True)
+class Fixed:
+    fullname: str
+    size: int
+
+
+@dataclass(frozen=True)
+class Array:
+    items: object
+
+
+@dataclass(frozen=True)
+class Map:
+    values: object
+
+
+@dataclass(frozen=True)
+class Ref:
+    """A record used inside itself."""
 
-    kind: str
-    canonical: str
+    fullname: str
 
 
 def _fullname(name: str, namespace: str | None) -> str:
@@ -103,13 +131,15 @@ def _parse(node, namespace, names):
     if isinstance(kind, (dict, list)):
         return _parse(kind, namespace, names)
     if kind in PRIMITIVES:
-        return Primitive(kind)
-    if kind in ("record", "error"):
+        logical = node.get("logicalType")
+        return Primitive(kind, logical if isinstance(logical, str) and (kind, logical) in LOGICAL else None)
+    if kind in ("record", "error", "enum", "fixed"):
         name = node.get("name")
         if not isinstance(name, str) or not name:
-            raise SchemaError("record without name")
-        ns = node.get("namespace", namespace)
-        full = _fullname(name, ns)
+            raise SchemaError(f"{kind} without name")
+        full = _fullname(name, node.get("namespace", namespace))
+    if kind in ("record", "error"):
+        names[full] = Ref(full)
         inner_ns = full.rsplit(".", 1)[0] if "." in full else None
         raw_fields = node.get("fields")
         if not isinstance(raw_fields, list):
@@ -127,25 +157,29 @@ def _parse(node, namespace, names):
         rec = Record(full, tuple(fields))
         names[full] = rec
         return rec
-    if kind in ("enum", "fixed", "array", "map"):
-        if kind == "enum" and not isinstance(node.get("symbols"), list):
+    if kind == "enum":
+        if not isinstance(node.get("symbols"), list):
             raise SchemaError("enum without symbols")
-        if kind == "fixed" and not isinstance(node.get("size"), int):
+        names[full] = Enum(full, tuple(node["symbols"]))
+        return names[full]
+    if kind == "fixed":
+        if not isinstance(node.get("size"), int):
             raise SchemaError("fixed without size")
-        if kind == "array":
-            _parse(node.get("items"), namespace, names)
-        if kind == "map":
-            _parse(node.get("values"), namespace, names)
-        return Named(kind, canonical_form(json.dumps(node), namespace))
+        names[full] = Fixed(full, node["size"])
+        return names[full]
+    if kind == "array":
+        return Array(_parse(node.get("items"), namespace, names))
+    if kind == "map":
+        return Map(_parse(node.get("values"), namespace, names))
     return _parse(kind, namespace, names)
 
 
 def _branch_key(t) -> str:
     if isinstance(t, Primitive):
         return t.name
-    if isinstance(t, Record):
+    if isinstance(t, (Record, Enum, Fixed, Ref)):
         return t.fullname
-    return t.kind if isinstance(t, Named) else "union"
+    return type(t).__name__.lower()
 
 
 def is_valid(text: str) -> bool:
@@ -221,21 +255,40 @@ def resolves(writer, reader) -> bool:
             elif not resolves(wf.type, rf.type):
                 return False
         return True
-    if isinstance(writer, Named) and isinstance(reader, Named):
-        return writer.kind == reader.kind
-    return False
-
-
-def spark_type(t) -> str:
-    """Spark SQL type name for a flat Avro type (unions of null and one type)."""
+    if isinstance(writer, Enum) and isinstance(reader, Enum):
+        return set(writer.symbols) <= set(reader.symbols)
+    if isinstance(writer, Fixed) and isinstance(reader, Fixed):
+        return writer.size == reader.size
+    if isinstance(writer, Array) and isinstance(reader, Array):
+        return resolves(writer.items, reader.items)
+    if isinstance(writer, Map) and isinstance(reader, Map):
+        return resolves(writer.values, reader.values)
+    # Inside a record, a further use of it resolves as the record itself does.
+    return isinstance(writer, (Ref, Record)) and isinstance(reader, (Ref, Record)) and writer.fullname == reader.fullname
+
+
+def some_branches(t: Union) -> list:
+    """The branches of a union other than null."""
+    return [b for b in t.branches if b != Primitive("null")]
+
+
+def spark_type(t) -> T.DataType:
+    """Spark type of an Avro type. A union of several types is a struct with a
+    field member0, member1, ... for each, of which one is filled."""
     if isinstance(t, Union):
-        inner = [b for b in t.branches if not (isinstance(b, Primitive) and b.name == "null")]
-        if len(inner) != 1:
-            raise NotImplementedError("unions of several non-null types")
-        return spark_type(inner[0])
-    if isinstance(t, Primitive):
-        return {
-            "null": "string", "boolean": "boolean", "int": "int", "long": "bigint",
-            "float": "float", "double": "double", "bytes": "binary", "string": "string",
-        }[t.name]
-    raise NotImplementedError(f"nested Avro type {t!r}")
+        some = [spark_type(b) for b in some_branches(t)]
+        return some[0] if len(some) == 1 else T.StructType([T.StructField(f"member{k}", b) for k, b in enumerate(some)])
+    if isinstance(t, Record):
+        return T.StructType([T.StructField(f.name, spark_type(f.type)) for f in t.fields])
+    if isinstance(t, Array):
+        return T.ArrayType(spark_type(t.items))
+    if isinstance(t, Map):
+        return T.MapType(T.StringType(), spark_type(t.values))
+    if isinstance(t, Ref):
+        raise NotImplementedError(f"{t.fullname} holds itself, which no Spark type can")
+    if isinstance(t, (Enum, Fixed)):
+        return T.StringType() if isinstance(t, Enum) else T.BinaryType()
+    return LOGICAL.get((t.name, t.logical)) or {
+        "null": T.StringType(), "boolean": T.BooleanType(), "int": T.IntegerType(), "long": T.LongType(),
+        "float": T.FloatType(), "double": T.DoubleType(), "bytes": T.BinaryType(), "string": T.StringType(),
+    }[t.name]

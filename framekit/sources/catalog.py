@@ -51,20 +51,10 @@ class SchemaCatalog:
                 except A.SchemaError:
                     pass
 
-    # -- lookups -----------------------------------------------------------
-    def type_of(self, schema_id: int) -> str | None:
-        for e in self.entries:
-            if e.schema_id == schema_id:
-                return e.schema_type
-        return None
-
     def avro_writers(self) -> dict[int, object]:
         """Every id registered as a parsable Avro schema, with its schema."""
         return dict(self._parsed)
 
-    def avro_ids(self) -> list[int]:
-        return sorted({e.schema_id for e in self.entries if e.schema_type == "AVRO"})
-
     def json_ids(self) -> list[int]:
         return sorted({e.schema_id for e in self.entries if e.schema_type == "JSON"})
 
@@ -94,12 +84,6 @@ class SchemaCatalog:
                 return parse_json_schema(e.schema_text)
         raise KeyError(f"schema {schema_id} is not a JSON schema")
 
-    def version_of(self, subject: str, schema_id: int) -> int | None:
-        for e in self.versions(subject):
-            if e.schema_id == schema_id:
-                return e.version
-        return None
-
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG).parquet(path)
