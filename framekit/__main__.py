@@ -1,19 +1,25 @@
-"""Command line: ``python -m framekit list`` or
-``python -m framekit run NAME TABLES_DIR OUT_DIR [--format parquet|json|text]``.
+"""Command line: ``python -m framekit list``,
+``python -m framekit run NAME TABLES_DIR OUT_DIR [--format parquet|json|text]`` or
+``python -m framekit stream NAME SOURCE CATALOG OUT_DIR CHECKPOINT_DIR [options]``.
 
-Runs one batch job over a folder of ``<name>.parquet`` tables and writes its
-result; the Spark session comes from the environment (spark-submit or a
-local default).
+``run`` applies one batch job to a folder of ``<name>.parquet`` tables and writes
+its result. ``stream`` keeps one streaming job running over a folder in which
+files arrive; started again with the same checkpoint folder, it goes on where it
+stopped. The Spark session comes from the environment (spark-submit or a local
+default).
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from .plans import catalog_checks, decoding, encoding, monitoring, requests, tables, upkeep, user
+from .plans.common import DEFAULT_CLIENT
+from .streaming import jobs
 
 # Job name -> function of (spark, tables_dir), one per batch job.
 JOBS = {
@@ -86,6 +92,17 @@ JOBS = {
 }
 
 
+# Streaming job name -> function of (spark, source, catalog, out, checkpoint)
+# and the options that it takes.
+STREAMS = {
+    "ingest": (jobs.ingest_stream, ("topic",)),
+    "transcode": (jobs.transcode_stream, ("source_topic", "topic", "client")),
+    "relay": (jobs.relay_stream, ("source_topic", "topic")),
+    "json_tail": (partial(jobs.tail_stream, kind="json"), ("topic",)),
+    "key_value_tail": (partial(jobs.tail_stream, kind="key_value"), ("topic",)),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="framekit")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -95,10 +112,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("out_dir")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "text"])
+    stream = sub.add_parser("stream", help="start one streaming job")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("source", help="folder in which the requests or the topic's records arrive")
+    stream.add_argument("catalog", help="the schema catalog table")
+    stream.add_argument("out_dir")
+    stream.add_argument("checkpoint_dir", help="the job's position; one folder for each job")
+    stream.add_argument("--source-topic", help="topic whose subjects the source's values have")
+    stream.add_argument("--topic", help="topic that is written, or printed; its subjects are TOPIC-key and TOPIC-value")
+    stream.add_argument("--client", help=f"client named in the transcoder's keys (default {DEFAULT_CLIENT})")
+    stream.add_argument("--max-files", type=int, help="most files in a micro-batch")
+    stream.add_argument("--once", action="store_true", help="stop when all that has arrived is done")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.command == "stream":
+        return _stream(parser, args)
     spark = SparkSession.builder.appName(f"framekit-{args.name}").getOrCreate()
     df = JOBS[args.name](spark, args.tables_dir)
     writer = df.write.mode("overwrite")
@@ -111,5 +141,16 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
+    start, takes = STREAMS[args.name]
+    named = {k: getattr(args, k) for k in ("source_topic", "topic", "client") if getattr(args, k) is not None}
+    if not set(named) <= set(takes):
+        parser.error(f"{args.name} takes only: {', '.join(takes)}")
+    spark = SparkSession.builder.appName(f"framekit-{args.name}").getOrCreate()
+    query = start(spark, args.source, args.catalog, args.out_dir, args.checkpoint_dir, **named, available_now=args.once, max_files=args.max_files)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -60,11 +60,11 @@ def decode_json_values(spark: SparkSession, base: str) -> DataFrame:
     return out.select("partition", "offset", "schema_id", "first_name", "last_name", "customer_id", "error")
 
 
-def decode_pairs(df: DataFrame, cat) -> DataFrame:
+def decode_pairs(df: DataFrame, cat, topic: str = C.TRANSCODED) -> DataFrame:
     """Decode the Avro key (``k_`` columns) and the JSON value (``v_``
     columns) of transcoded records side by side."""
-    df = decode_avro_column(df, cat, "key", C.key_subject(C.TRANSCODED), prefix="k_")
-    return decode_json_column(df, cat, "value", C.value_subject(C.TRANSCODED), prefix="v_")
+    df = decode_avro_column(df, cat, "key", C.key_subject(topic), prefix="k_")
+    return decode_json_column(df, cat, "value", C.value_subject(topic), prefix="v_")
 
 
 def decode_key_value_pairs(spark: SparkSession, base: str) -> DataFrame:

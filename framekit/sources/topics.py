@@ -57,13 +57,19 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Is ``path`` one file, on whichever file system it is?"""
+    found = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(found) == 1 and found[0][0].rstrip("/").endswith(path.split(":", 1)[-1].lstrip("/"))
+
+
 def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     """A file stream over ``path``: a folder of parquet files, or one file,
     which is read through its folder with a name filter."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
