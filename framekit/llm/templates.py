@@ -2,24 +2,29 @@
 
 Numbers, units and names become typed placeholders, so a question that was only
 given new values keeps its template. Windows of template words are joined by
-hash with those of the benchmark; then the values in the slots are compared: a
-re-parameterised question replaces each old value by one new value throughout.
+hash with those of the benchmark; windows that follow each other in document and
+item alike make up an occurrence. In each occurrence the values in the slots are
+compared: a re-parameterised question replaces each old value by one new value
+throughout.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framekit.llm.shared import cut_lineage
+from framekit.llm.shared import Group, cut_lineage, map_groups
 from framekit.llm.words import ALNUM, batch_words, mix, window_hashes
 
 WIDTH = 8  # template words in a window
 LITERAL = 4  # of these, at least so many are no placeholders
 FILTER_BITS = 23  # the filter of benchmark windows has 2 ** FILTER_BITS bits, 1 MB
 SPREAD = 16  # parts into which the documents that hit one window are dealt
+SHIFT = 4  # words by which a new value may be longer or shorter than the old one
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds ounce ounces ton tons "
@@ -78,7 +83,7 @@ def _templates(texts: pa.Array):
 
 
 def _windows(bits: np.ndarray | None):
-    """Rows of (id, window, place, slots), only those in the filter if there is one."""
+    """Rows of (id, window, place, slots, copy), only those in the filter if there is one."""
 
     def run(batches):
         for batch in batches:
@@ -88,15 +93,16 @@ def _windows(bits: np.ndarray | None):
                     at = at[(bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1]
                 if not len(at):
                     continue
-                slots = [[int(raw[k].astype(np.int64)) for k in range(p, p + WIDTH) if form[k] != raw[k]] for p in at.tolist()]
+                slots = [raw[p : p + WIDTH][form[p : p + WIDTH] != raw[p : p + WIDTH]].tobytes() for p in at.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + doc[at])),
                         pa.array(windows[at].view(np.int64)),
                         pa.array(at - bounds[doc[at]]),
-                        pa.array(slots, pa.list_(pa.int64())),
+                        pa.array(slots, pa.binary()),
+                        batch.column(2).take(pa.array(first + doc[at])),
                     ],
-                    ["id", "window", "place", "slots"],
+                    ["id", "window", "place", "slots", "copy"],
                 )
 
     return run
@@ -112,6 +118,60 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def _chains(hits: dict[int, dict[int, list[int]]], least: float) -> Iterator[list[tuple[int, int]]]:
+    """Occurrences of an item, as places in item and document.
+
+    ``hits`` has the document's places for each of the item's. An occurrence
+    starts at a hit that no earlier one holds, and goes on at the same distance
+    between the places, or at the nearest one within SHIFT. Those that must stay
+    under ``least`` places are left out.
+    """
+    places, seen = sorted(hits), set()
+    steps = sorted(range(-SHIFT, SHIFT + 1), key=abs)
+    for k, first in enumerate(places):
+        if len(places) - k < least:
+            return
+        for start in sorted(hits[first]):
+            if (first, start) in seen:
+                continue
+            for allowed in (steps[:1], steps):
+                offset, chain = start - first, []
+                for place in places[k:]:
+                    step = next((x for x in allowed if place + offset + x in hits[place]), None)
+                    if step is not None:
+                        offset += step
+                        chain.append((place, place + offset))
+                yield chain
+            seen.update(chain)
+
+
+def _judge(share: float, consistency: float):
+    """The best occurrence of an item in a text, if one is good enough."""
+
+    def run(group: Group) -> tuple:
+        hits: dict[int, dict[int, list[int]]] = {}
+        for row, (place, at) in enumerate(zip(group["item_place"].tolist(), group["place"].tolist())):
+            hits.setdefault(place, {}).setdefault(at, []).append(row)
+        places = int(group["places"][0])
+        best = None
+        for chain in _chains(hits, share * places):
+            found = len(chain) / places
+            if found < share:
+                continue
+            rows = [row for place, at in chain for row in hits[place][at]]
+            values = {pair for row in rows for pair in zip(group["item_slots"][row].tolist(), group["slots"][row].tolist())}
+            kept = len({old for old, _ in values}) / len(values) if values else 1.0
+            if kept >= consistency:
+                best = max(best or (0.0,), (found, kept, chain[0][1], chain[-1][1]))
+                if best[:2] == (1.0, 1.0):
+                    break
+        rows = slice(0, int(best is not None))
+        numbers = [np.array([x]) for x in best or (0.0, 0.0, 0, 0)]
+        return tuple(c[rows] for c in (group["id"], group["item"], *numbers))
+
+    return run
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -123,33 +183,31 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that hold benchmark items, as they are or with other values.
 
-    An item is found where at least ``share`` of its windows occur in the
-    document and at least ``consistency`` of the values in its slots have one
-    counterpart each. Items of fewer than WIDTH words have no window and are
-    never found; neither are rows without an id. A null text is empty.
+    An item is found where at least ``share`` of its windows occur one after
+    another in the document, and at least ``consistency`` of the values in their
+    slots have one counterpart each. Other occurrences in the same document don't
+    matter. Items of fewer than WIDTH words have no window and are never found;
+    neither are rows without an id. A null text is empty.
 
-    Returns doc_id, item_id, share, consistency, first_word and last_word (the
-    places of the first and last window in the document's template).
+    Returns doc_id, item_id, and of the item's best occurrence share, consistency,
+    first_word and last_word (the places of its first and last window in the
+    document's template).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
-    schema = "id long, window long, place long, slots array<long>"
+    schema = "id long, window long, place long, slots binary, copy long"
+    texts, items = (df.withColumn("copy", F.xxhash64("text")) for df in (texts, items))
     known = cut_lineage(items.mapInArrow(_windows(None), schema).distinct())
-    sizes = known.groupBy(F.col("id").alias("item")).agg(F.countDistinct("place").alias("places"))
+    sizes = known.groupBy("id", "copy").agg(F.countDistinct("place").alias("places"))
 
     # A passage may be in a third of all documents, so its hits are dealt out.
     hits = texts.mapInArrow(_windows(_filter(known)), schema).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
-    spread = known.select(F.col("id").alias("item"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    spread = spread.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    pairs = hits.join(spread, ["window", "part"])
-    found = pairs.groupBy("id", "item").agg(
-        F.collect_set("item_place").alias("places_found"),
-        F.min("place").alias("first_word"),
-        F.max("place").alias("last_word"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
+    spread = known.join(sizes, ["id", "copy"]).select(
+        F.col("id").alias("item"), F.col("copy").alias("item_copy"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "places"
     )
-    found = found.join(sizes, "item").withColumn("share", F.size("places_found") / F.col("places"))
-    old = F.size(F.array_distinct(F.transform("values", lambda x: x["item_slots"])))
-    found = found.withColumn("consistency", F.when(F.size("values") == 0, 1.0).otherwise(old / F.size("values")))
-    found = found.where((F.col("share") >= share) & (F.col("consistency") >= consistency))
-    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "share", "consistency", "first_word", "last_word")
+    spread = spread.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    pairs = hits.join(spread, ["window", "part"]).drop("window", "part")
+    # Different texts may have one id, so each is judged by itself.
+    names = ["share", "consistency", "first_word", "last_word"]
+    found = map_groups(pairs, ["id", "item", "copy", "item_copy"], _judge(share, consistency), "doc_id long, item_id long, share double, consistency double, first_word long, last_word long")
+    return found.groupBy("doc_id", "item_id").agg(F.max(F.struct(*names)).alias("best")).select("doc_id", "item_id", *[f"best.{x}" for x in names])

@@ -145,6 +145,19 @@ def test_leaks_are_found_with_new_numbers_and_names(spark):
     assert find_leaks(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_a_leak_is_found_beside_variants_of_it(spark):
+    item = "A farmer named Tomas sells 12 apples for 3 dollars each and gives 14 pears to his old neighbour before noon"
+    variants = [item.replace("12", str(a)).replace("3", str(a + 50)).replace("14", str(a + 99)) for a in range(20, 30)]
+    longer = item.replace("Tomas", "Mary Ann")
+    prices = "3 apples cost 5 dollars and 4 apples cost 6 dollars and 7 apples cost 9 dollars and 8 apples cost 2 dollars"
+    mixed = "1 apples cost 5 dollars and then nobody ever asked for 2 apples again"
+    items = spark.createDataFrame([(1, item), (2, prices)], "item_id long, text string")
+    docs = table(spark, [". ".join([item, *variants]), ". ".join(variants), prices, longer, mixed])
+    found = {(r.doc_id, r.item_id): r for r in find_leaks(docs.union(table(spark, [variants[3]])), items).collect()}
+    assert set(found) == {(0, 1), (1, 1), (2, 2), (3, 1)}
+    assert all((found[k].share, found[k].consistency) == (1.0, 1.0) for k in [(0, 1), (1, 1), (2, 2)])
+
+
 def test_licences(spark):
     texts = [*ODD, "Released under the MIT License.", "x gnu General public\nlicense y", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"]
     docs = table(spark, texts)
