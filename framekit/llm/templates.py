@@ -3,13 +3,15 @@
 Numbers, units and names become typed placeholders, so a question that was only
 given new values keeps its template. Windows of template words are joined by
 hash with those of the benchmark; windows that follow each other in document and
-item alike make up an occurrence. In each occurrence the values in the slots are
+item alike make up an occurrence. Windows with too few words besides placeholders
+would fit too much, so they are joined by their words as they are. In each occurrence the values in the slots are
 compared: a re-parameterised question replaces each old value by one new value
 throughout.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from framekit.llm.shared import Group, cut_lineage, map_groups
 from framekit.llm.words import ALNUM, batch_words, mix, window_hashes
 
-WIDTH = 8  # template words in a window
-LITERAL = 4  # of these, at least so many are no placeholders
+WIDTH = 8  # template words in a window; a shorter item is one window
+LITERAL = 4  # of these, at least so many are no placeholders, or the window is compared word by word
 FILTER_BITS = 23  # the filter of benchmark windows has 2 ** FILTER_BITS bits, 1 MB
 SPREAD = 16  # parts into which the documents that hit one window are dealt
 SHIFT = 4  # words by which a new value may be longer or shorter than the old one
@@ -40,9 +42,11 @@ def _hashes(words: list[str]) -> np.ndarray:
     return next(batch_words(pa.array([" ".join(words)]), ALNUM)).hash
 
 
-def _templates(texts: pa.Array):
-    """For each document with a window: its number in the batch, the windows'
-    hashes, places and slots.
+def _templates(texts: pa.Array, widths: list[int], whole: bool):
+    """For each slice of documents and each of ``widths``: the windows' hashes,
+    places and forms, and which of them are compared word by word.
+
+    With ``whole``, windows of fewer than WIDTH words are whole texts.
 
     Every text gives its windows twice where they hold a name: with names as
     placeholders and as they are, since a text in capitals has no names.
@@ -66,34 +70,45 @@ def _templates(texts: pa.Array):
         again[1:] &= words.data[np.maximum(words.start[1:] - 1, 0)] != 32
         keep = ~again
         raw, doc = words.hash[keep], words.doc[keep]
+        more = np.flatnonzero(again)
+        number = np.cumsum(keep)[more] - 1
+        np.add.at(raw, number, mix(words.hash[more] + (words.start[more] - words.start[keep][number]).astype(np.uint64)))
         plain = np.where(is_number[keep], NUMBER, np.where(is_unit[keep], UNIT, raw))
         named = np.where(is_name[keep] & (plain == raw), NAME, plain)
         bounds = np.searchsorted(doc, np.arange(words.docs + 1))
-        for form in (plain, named):
-            windows = window_hashes(form, WIDTH)
+        sizes = np.diff(bounds)
+        for width, form in itertools.product(widths, (plain, named)):
+            windows = window_hashes(form, width)
+            if not len(windows):
+                continue
             slots = np.concatenate([[0], np.cumsum(form != raw)])
-            filled = slots[WIDTH:] - slots[:-WIDTH] if len(windows) else windows
-            fits = filled <= WIDTH - LITERAL
-            if form is named and len(windows):
+            exact = slots[width:] - slots[:-width] > width - LITERAL
+            fits = doc[width - 1 :] == doc[: len(windows)]
+            if whole and width < WIDTH:
+                fits &= sizes[doc[: len(windows)]] == width
+            if form is named:
                 names = np.concatenate([[0], np.cumsum(named != plain)])
-                fits &= names[WIDTH:] > names[:-WIDTH]
-            if len(windows):
-                fits &= doc[WIDTH - 1 :] == doc[: len(windows)]
-                yield words.first, doc, bounds, windows, np.flatnonzero(fits), form, raw
+                fits &= ~exact & (names[width:] > names[:-width])
+            elif exact.any():
+                windows = np.where(exact, window_hashes(raw, width), windows)
+            yield words.first, doc, bounds, windows, np.flatnonzero(fits), form, raw, width, exact
+
+
+WINDOWS = "id long, window long, place long, slots binary, copy long, width long, exact long"
 
 
-def _windows(bits: np.ndarray | None):
-    """Rows of (id, window, place, slots, copy), only those in the filter if there is one."""
+def _windows(bits: np.ndarray | None, widths: list[int]):
+    """Rows of WINDOWS: those of items, or if there is a filter, those of documents that are in it."""
 
     def run(batches):
         for batch in batches:
-            for first, doc, bounds, windows, at, form, raw in _templates(batch.column(1)):
+            for first, doc, bounds, windows, at, form, raw, width, exact in _templates(batch.column(1), widths, bits is None):
                 if bits is not None:
                     cell = windows[at] >> np.uint64(64 - FILTER_BITS)
                     at = at[(bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1]
                 if not len(at):
                     continue
-                slots = [raw[p : p + WIDTH][form[p : p + WIDTH] != raw[p : p + WIDTH]].tobytes() for p in at.tolist()]
+                slots = [b"" if exact[p] else raw[p : p + width][form[p : p + width] != raw[p : p + width]].tobytes() for p in at.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + doc[at])),
@@ -101,8 +116,10 @@ def _windows(bits: np.ndarray | None):
                         pa.array(at - bounds[doc[at]]),
                         pa.array(slots, pa.binary()),
                         batch.column(2).take(pa.array(first + doc[at])),
+                        pa.array(np.full(len(at), width)),
+                        pa.array(exact[at].astype(np.int64)),
                     ],
-                    ["id", "window", "place", "slots", "copy"],
+                    ["id", "window", "place", "slots", "copy", "width", "exact"],
                 )
 
     return run
@@ -152,10 +169,12 @@ def _judge(share: float, consistency: float):
         hits: dict[int, dict[int, list[int]]] = {}
         for row, (place, at) in enumerate(zip(group["item_place"].tolist(), group["place"].tolist())):
             hits.setdefault(place, {}).setdefault(at, []).append(row)
-        places = int(group["places"][0])
+        places, telling = int(group["places"][0]), int(group["telling"][0])
+        exact = {place for place, e in zip(group["item_place"].tolist(), group["exact"].tolist()) if e}
         best = None
-        for chain in _chains(hits, share * places):
-            found = len(chain) / places
+        for chain in _chains(hits, share * (telling or places)):
+            # With new values, only the windows that are compared as templates can be found.
+            found = max(len(chain) / places, sum(place not in exact for place, _ in chain) / max(telling, 1))
             if found < share:
                 continue
             rows = [row for place, at in chain for row in hits[place][at]]
@@ -186,8 +205,10 @@ def find_leaks(
     An item is found where at least ``share`` of its windows occur one after
     another in the document, and at least ``consistency`` of the values in their
     slots have one counterpart each. Other occurrences in the same document don't
-    matter. Items of fewer than WIDTH words have no window and are never found;
-    neither are rows without an id. A null text is empty.
+    matter. An item of fewer than WIDTH words is found where all of it occurs, so
+    one that is a single common word is in most documents. Items whose windows all
+    have fewer than LITERAL words besides values are found with their own values
+    only. Items without words or id are never found. A null text is empty.
 
     Returns doc_id, item_id, and of the item's best occurrence share, consistency,
     first_word and last_word (the places of its first and last window in the
@@ -195,15 +216,15 @@ def find_leaks(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
-    schema = "id long, window long, place long, slots binary, copy long"
     texts, items = (df.withColumn("copy", F.xxhash64("text")) for df in (texts, items))
-    known = cut_lineage(items.mapInArrow(_windows(None), schema).distinct())
-    sizes = known.groupBy("id", "copy").agg(F.countDistinct("place").alias("places"))
+    known = cut_lineage(items.mapInArrow(_windows(None, list(range(1, WIDTH + 1))), WINDOWS).distinct())
+    sizes = known.groupBy("id", "copy").agg(F.countDistinct("place").alias("places"), F.countDistinct(F.when(F.col("exact") == 0, F.col("place"))).alias("telling"))
+    widths = [r["width"] for r in known.select("width").distinct().collect()]  # at most WIDTH
 
     # A passage may be in a third of all documents, so its hits are dealt out.
-    hits = texts.mapInArrow(_windows(_filter(known)), schema).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
+    hits = texts.mapInArrow(_windows(_filter(known), widths), WINDOWS).drop("width", "exact").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
     spread = known.join(sizes, ["id", "copy"]).select(
-        F.col("id").alias("item"), F.col("copy").alias("item_copy"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "places"
+        F.col("id").alias("item"), F.col("copy").alias("item_copy"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "exact", "places", "telling"
     )
     spread = spread.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
     pairs = hits.join(spread, ["window", "part"]).drop("window", "part")

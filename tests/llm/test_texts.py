@@ -158,6 +158,17 @@ def test_a_leak_is_found_beside_variants_of_it(spark):
     assert all((found[k].share, found[k].consistency) == (1.0, 1.0) for k in [(0, 1), (1, 1), (2, 2)])
 
 
+def test_short_and_value_heavy_leaks_are_found(spark):
+    rng = random.Random(8)
+    around = lambda text: f"{sentence(rng)}. {text} {sentence(rng)}"
+    items = ["What is 17 plus 25?", "Add 12, 15, 1,250, 22, 31, 48, 57, 63, 71 and 86.", "How many legs do 7 spiders have?", "What is the sum of 3, 4, 5, 6, 7, 8, 9 and 11?"]
+    others = [items[0].replace("25", "26"), items[1].replace("1,250", "1,300"), items[2].replace("7", "9"), "What is the sum of 13, 14, 15, 16, 17, 18, 19 and 21?"]
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table(spark, [around(t) for t in [*items, *others]]), known).collect()}
+    # Of the first two, too little is left without the values to know them by.
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (6, 2), (7, 3)}
+
+
 def test_licences(spark):
     texts = [*ODD, "Released under the MIT License.", "x gnu General public\nlicense y", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"]
     docs = table(spark, texts)
