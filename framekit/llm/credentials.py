@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?a)[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 16  # characters of a credential that is learned from or found by its format
+# The characters that ASSIGN takes; a full stop at an end is the sentence's.
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{{{SHORTEST - 2},}}[A-Za-z0-9+/_=-]")
+PART = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 KINDS = ("assign", "access", "hex", "format")
 
 SAMPLE = 2000  # known credentials that the automaton learns from
 FEWEST = 20  # with fewer, nothing is learned
-LONGEST = 64  # characters of the longest credential that is learned from
 SURE = 0.05  # chance of keeping two states apart that are one
 ENOUGH = 8  # a state seen less often has no say of its own
 
@@ -158,16 +160,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def known_credentials(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """At most SAMPLE distinct values of 16 to LONGEST characters that stand after a
-    keyword or a known prefix, drawn evenly from all documents by hash."""
+    """At most SAMPLE distinct values of SHORTEST characters or more that stand after
+    a keyword or a known prefix, drawn evenly from all documents by hash."""
 
     def values(batches):
         for batch in batches:
             found = set()
             for text in batch.column(0).to_pylist():
-                found.update(m[2] for m in ASSIGN.finditer(text or "") if len(m[2]) >= 16)
+                found.update(m[2].strip(".") for m in ASSIGN.finditer(text or ""))
                 found.update(ACCESS.findall(text or "") if "AKIA" in (text or "") else ())
-            found = sorted(x for x in found if len(x) <= LONGEST)
+            found = sorted(x for x in found if len(x) >= SHORTEST)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["value"])
 
     rows = docs.select(F.col(text_col).cast("string")).mapInArrow(values, "value string").distinct()
@@ -225,9 +227,16 @@ def _masked(text: str, automaton: Automaton | None, mask: str) -> str:
 
 
 def _by_format(text: str, base: list[tuple[int, int, int]], automaton: Automaton) -> Iterator[tuple[int, int, int]]:
+    def fits(start: int, end: int) -> bool:
+        value = text[start:end]
+        if value.isalpha() or value.isdigit() or any(s < end and start < e for s, _, e in base):
+            return False
+        return format_score(automaton, value) >= automaton[2]
+
     for m in CANDIDATE.finditer(text):
-        value = m[0]
-        if value.isalpha() or value.isdigit() or any(s < m.end() and m.start() < e for s, _, e in base):
-            continue
-        if format_score(automaton, value) >= automaton[2]:
+        if fits(m.start(), m.end()):
             yield m.start(), 3, m.end()
+        elif "." in m[0]:  # a secret may have other text beyond a full stop
+            for part in PART.finditer(text, m.start(), m.end()):
+                if fits(part.start(), part.end()):
+                    yield part.start(), 3, part.end()

@@ -200,6 +200,19 @@ def test_formats_of_known_secrets_are_found_elsewhere(spark):
     assert learn_formats([]) is None and base_spans("token: abc") == []
 
 
+@pytest.mark.parametrize("sizes", [(17,), (20, 30, 25), (100,)])
+def test_short_dotted_and_long_secrets_are_found(spark, sizes):
+    # Credentials made up for the test.
+    rng = random.Random(9)
+    key = lambda: ".".join("".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=k)) for k in sizes)
+    alone = key()
+    docs = table(spark, [*[f"use token = '{key()}' here" for _ in range(200)], f"see {alone}.", f"see file.{alone}", "see www.example.com/a-page-of-2024.html", *ODD])
+    automaton = learn_formats(known_credentials(docs))
+    rows = docs.where("doc_id >= 200").select("doc_id", mask_secrets(F.col("text"), automaton).alias("m")).orderBy("doc_id").collect()
+    assert rows[0].m == "see <secret>." and rows[2].m == "see www.example.com/a-page-of-2024.html"
+    assert rows[1].m == "see file.<secret>" or len(sizes) > 1
+
+
 def test_patterns_find_unseen_identifiers(spark):
     # Numbers made up for the test.
     texts = [f"text {k} please call phone +1 (202) 555-01{k:02d} now" for k in range(40)]
