@@ -5,7 +5,8 @@ slabs of one width; a bucket is one cell. A query visits its own cell and the
 cells next to it that are likeliest to hold near vectors: the closer it lies to
 a slab's border, the likelier its neighbours lie beyond it. Spark deals buckets
 out in blocks of bounded size; within a block the distances of all visiting
-queries are exact, and only the nearest few of each query leave it.
+queries are exact, and only the nearest few of each query leave it. Queries that
+find too few vectors in their cells are compared with all.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from framekit.llm.shared import cut_lineage, map_groups
 TABLES = 3
 PROJECTIONS = 7
 PROBES = 70  # cells that a query visits in each table
-WIDTH = 2.8  # of a slab, for vectors of length 1
+WIDTH = 2.8 / 2**0.5  # of a slab, in typical distances between two vectors
+MARKS = 32  # vectors from which the typical distance is measured
 BLOCK = 20_000  # vectors in a block
 SEED = 41
 
@@ -55,10 +57,10 @@ def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
 class Hasher:
     """Cells of vectors in every table."""
 
-    def __init__(self, size: int, tables: int = TABLES, projections: int = PROJECTIONS, width: float = WIDTH, probes: int = PROBES):
+    def __init__(self, size: int, tables: int = TABLES, projections: int = PROJECTIONS, width: float = WIDTH, probes: int = PROBES, distance: float = 1.0):
         rng = np.random.default_rng(SEED)
         self.shape = (tables, projections)
-        self.directions = rng.normal(size=(size, tables * projections)) / width
+        self.directions = rng.normal(size=(size, tables * projections)) / (width * distance)
         self.shifts = rng.random(tables * projections)
         self.odd = rng.integers(1, 2**62, (tables, projections), dtype=np.int64) * 2 + 1
         self.order = probe_order(projections, probes)
@@ -100,8 +102,8 @@ def nearest(
     if common is None:
         return asked.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
     size = int(common["size"])
-    cells = Hasher(size, **(hasher or {}))
     index, asked = (df.where(F.col("size") == size).select("id", "vector").distinct() for df in (index, asked))
+    cells = Hasher(size, **{"distance": _typical_distance(index), **(hasher or {})})
 
     listed = cut_lineage(index.mapInArrow(_celled(cells.cells, False), CELLED))
     largest = listed.groupBy("place", "cell").count().agg(F.max("count")).first()[0]
@@ -131,10 +133,27 @@ def nearest(
             out.append((who[q[order]], known[v[order]], exact[order]))
         return tuple(map(np.concatenate, zip(*out)))
 
-    found = map_groups(listed.union(visits.select(listed.columns)), ["place", "cell", "block"], run, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def ranked(rows: DataFrame) -> DataFrame:
+        found = map_groups(rows, ["place", "cell", "block"], run, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        best = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        return cut_lineage(best.select("query_id", "rank", "vec_id", "score"))
+
+    near = ranked(listed.union(visits.select(listed.columns)))
+    full = near.where(F.col("rank") == count).select(F.col("query_id").alias("id"))
+    short = cut_lineage(asked.join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return near
+    # Every block of vectors meets every block of these queries.
+    everyone = listed.where("place = 0")
+    parts, blocks = (1 + df.count() // BLOCK for df in (short, everyone))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    everyone = everyone.withColumns({"cell": F.lit(0).cast("long"), "block": dealt(blocks)}).withColumn("place", numbers(parts))
+    short_rows = short.mapInArrow(_celled(lambda rows: np.zeros((len(rows), 1, 1), np.int64), True), CELLED)
+    short_rows = short_rows.withColumn("place", dealt(parts)).withColumn("block", numbers(blocks))
+    rest = ranked(everyone.select(listed.columns).union(short_rows.select(listed.columns)))
+    return near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(near.columns).union(rest)
 
 
 CELLED = "id long, place long, cell long, asks long, vector binary"
@@ -148,6 +167,23 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return df.withColumn("size", F.size("vector"))
 
 
+def _typical_distance(vectors: DataFrame) -> float:
+    """Median distance of the vectors from MARKS of them, without equal ones."""
+    marks = vectors.orderBy(F.xxhash64("id"), "id").limit(MARKS).select("vector").collect()
+    marks = np.array([r["vector"] for r in marks])
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                rows = part.column(0).flatten().to_numpy().reshape(part.num_rows, -1)
+                others = marks[np.arange(len(rows)) % len(marks)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.sqrt(((rows - others) ** 2).sum(1)))], ["distance"])
+
+    distances = vectors.select("vector").mapInArrow(run, "distance double")
+    return distances.where("distance > 0").agg(F.percentile_approx("distance", 0.5)).first()[0] or 1.0
+
+
 def _celled(cells, asks: bool):
     """Rows of each vector in each of its cells."""
 

@@ -31,6 +31,22 @@ def test_recall_against_brute_force(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_every_query_finds_its_nearest_at_any_scale(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1500, 24))
+    points *= 10 / np.linalg.norm(points, axis=1, keepdims=True)
+    points[0] = 500.0  # far from all others
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 100 = 0")).collect()
+    assert len(found) == 150
+    hits = {}
+    for q in range(0, 1500, 100):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        hits[q] = len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(distance)[:10].tolist()))
+    assert hits[0] == 10 and sum(hits.values()) >= 0.9 * 150
+
+
 def test_distrust_flows_back_over_links(spark):
     pages = [
         (1, "http://bad.net/fr/1", None), (2, "http://bad.net/es/2", ""),
