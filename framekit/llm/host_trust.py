@@ -25,7 +25,7 @@ RULES = [
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 FOLLOWED = 0.85  # share of trust that goes on over links
 STEPS = 10
-LEAST = 0.5 * (1 - FOLLOWED)  # distrust from which a host is blocked: half of its pages, say
+LEAST = 0.5  # distrust from which a host is blocked: half of its pages, say
 SPREAD = 16  # parts into which a host's pages are dealt
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -78,26 +78,32 @@ def judge_pages(
 
 
 def host_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of each host after STEPS steps over the links.
+    """Trust and distrust of each host, between 0 and 1, after STEPS steps over the links.
 
     ``links`` has source and target, repeated links counting once; ``seeds`` has
-    host, trust and distrust between 0 and 1. Without links, each host keeps
-    the share that doesn't travel.
+    host, trust and distrust between 0 and 1. What a host passes on is divided
+    among its links, so each rank is given as a share of the one that the host
+    would have if all seeds were wholly trusted, or distrusted. That share doesn't
+    depend on how many others link to the same host.
     """
+    seed = ((F.col("trust") > 0) | (F.col("distrust") > 0)).cast("double")
+    seeds = seeds.select("host", "trust", seed.alias("most_trust"), "distrust", seed.alias("most_distrust"))
+    forward, backward = ("trust", "most_trust"), ("distrust", "most_distrust")
+    shares = [F.coalesce(F.try_divide(*map(F.col, x)), F.lit(0.0)).alias(x[0]) for x in (forward, backward)]
     links = links.distinct()
     outward = links.groupBy("source").agg(F.count(F.lit(1)).alias("out"))
     inward = links.groupBy("target").agg(F.count(F.lit(1)).alias("in"))
     links = cut_lineage(links.join(outward, "source").join(inward, "target"))
-    start = cut_lineage(seeds.select("host", *[(F.col(c) * (1 - FOLLOWED)).alias(c) for c in ("trust", "distrust")]))
+    start = cut_lineage(seeds.select("host", *[(F.col(c) * (1 - FOLLOWED)).alias(c) for c in forward + backward]))
     ranks = start
     if links.isEmpty():
-        return ranks
+        return ranks.select("host", *shares)
     for step in range(1, STEPS + 1):
         ahead = links.join(ranks, links["source"] == ranks["host"])
-        ahead = ahead.select(F.col("target").alias("host"), (F.col("trust") / F.col("out") * FOLLOWED).alias("trust"), F.lit(0.0).alias("distrust"))
+        ahead = ahead.select(F.col("target").alias("host"), *[(F.col(c) / F.col("out") * FOLLOWED).alias(c) for c in forward], *[F.lit(0.0).alias(c) for c in backward])
         back = links.join(ranks, links["target"] == ranks["host"])
-        back = back.select(F.col("source").alias("host"), F.lit(0.0).alias("trust"), (F.col("distrust") / F.col("in") * FOLLOWED).alias("distrust"))
-        ranks = start.union(ahead).union(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        back = back.select(F.col("source").alias("host"), *[F.lit(0.0).alias(c) for c in forward], *[(F.col(c) / F.col("in") * FOLLOWED).alias(c) for c in backward])
+        ranks = start.union(ahead).union(back).groupBy("host").agg(*[F.sum(c).alias(c) for c in forward + backward])
         if step % 2 == 0:
             ranks = cut_lineage(ranks)
-    return ranks
+    return ranks.select("host", *shares)

@@ -59,6 +59,14 @@ def test_distrust_flows_back_over_links(spark):
     assert (rows[3].host, rows[3].path, rows[3].rule) == ("friend.org", "/x", None) and rows[6].host == rows[7].path == ""
 
 
+def test_distrust_reaches_all_hosts_that_link_to_a_bad_one(spark):
+    link = '<a href="http://{}/">'.format
+    pages = [(0, "http://bad.net/fr/1", ""), *[(k, f"http://friend{k}.org/", link("bad.net")) for k in range(1, 101)]]
+    pages += [(200, "http://good.com/", ""), (201, "http://fine.com/", ""), (202, "http://list.org/", link("bad.net") + link("good.com") + link("fine.com"))]
+    rows = {r.page_id: r.verdict for r in judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {k for k, v in rows.items() if v == "block"} == set(range(101))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 120)] + [(7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
