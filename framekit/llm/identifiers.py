@@ -95,7 +95,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kinds = list(FORMATS)
     rows = texts.select("*", *[_found(F.col("text"), k).alias(k) for k in kinds])
-    numbers = F.when(F.col("text").rlike("[0-9]{4}"), _matches(F.col("text"), NUMBER_LIKE)).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)"))
+    numbers = F.when(F.col("text").rlike("[0-9][0-9A-Za-z-]{5}"), _matches(F.col("text"), NUMBER_LIKE)).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)"))
     rows = rows.select("doc_id", "text", F.array_sort(F.concat(*kinds)).alias("base"), *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds], numbers.alias("numbers"))
     # What is found already is no candidate.
     fresh = F.filter("numbers", lambda n: ~F.exists("base", lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"])))

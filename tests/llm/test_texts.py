@@ -223,6 +223,13 @@ def test_patterns_find_unseen_identifiers(spark):
     assert len(rows) == 42 + len(ODD)
 
 
+def test_identifiers_in_short_groups_are_found(spark):
+    # Numbers made up for the test.
+    texts = [f"text {k} please call phone +1 (202) 555-01{k:02d} now" for k in range(40)]
+    rows = personal_data(table(spark, [*texts, "they call phone 202-555-01 now", "they call phone AB-12-345-67 now"])).orderBy("doc_id").collect()
+    assert [r.spans for r in rows[40:]] == ["phone:16:26", "phone:16:28"]
+
+
 @pytest.mark.parametrize("text, spans", [("a@b.cd%e@f.gh", "email:0:6,email:6:13"), ("1.2.3.256 01.2.3.4", "ip:10:18"), ("4111 1111 1111 1111", "card:0:19"), (None, "")])
 def test_personal_data_formats(spark, text, spans):
     assert personal_data(table(spark, [text])).first().spans == spans
