@@ -2,9 +2,10 @@
 
 Only lengths matter to a packing, and there are at most ``capacity`` of them.
 So Spark counts the pieces of each length, the driver packs this small
-histogram by branch and bound into patterns ("one of 700, two of 162, 5,000
-times"), and Spark then gives every piece its place from its rank among the
-pieces of its length. The driver's work does not grow with the corpus.
+histogram into patterns ("one of 700, two of 162, 5,000 times"). It keeps the best
+of a few greedy packings, and stops at one that meets the lower bound. Spark then
+gives every piece its place from its rank among the pieces of its length. The
+driver's work does not grow with the corpus.
 """
 
 from __future__ import annotations
