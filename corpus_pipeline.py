@@ -21,14 +21,16 @@ from framekit.llm.templates import find_leaks
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in the missing ones.
+    """Drop documents without a language, and give the others the one their text is in.
 
-    A text that is null or has no letter has none.
+    A text that is null or has no letter has none. Where no labelled text shows
+    what a language looks like, labels stay.
     """
     prototypes = learn_languages(docs)
     found = docs.withColumn("__found", language_of(F.col("text"), prototypes)["lang"])
-    kept = found.where(F.col("__found") != UNKNOWN) if prototypes else found
-    return kept.withColumn("lang", F.coalesce("lang", "__found")).select(docs.columns)
+    if not prototypes:
+        return found.withColumn("lang", F.coalesce("lang", "__found")).select(docs.columns)
+    return found.where(F.col("__found") != UNKNOWN).withColumn("lang", F.col("__found")).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import identify_language
 from framekit.llm.credentials import base_spans, format_score, known_credentials, learn_formats, mask_secrets, secret_scan
 from framekit.llm.hypervectors import language_of, learn_languages
 from framekit.llm.identifiers import personal_data
@@ -132,6 +133,15 @@ def test_languages_of_held_out_texts(spark):
     assert table(spark, ["abc"]).select(language_of(F.col("text"), {})["lang"]).first()[0] == "und"
 
 
+def test_wrong_and_missing_languages_are_corrected(spark):
+    rng = random.Random(10)
+    letters = {"aa": "abcdefg", "bb": "klmnopq"}
+    rows = [(k, sentence(rng, 40, letters[lang]), lang, "s", "i") for k, lang in enumerate(["aa", "bb"] * 20)]
+    odd = [(100, sentence(rng, 40, letters["aa"]), "bb", "s", "i"), (101, sentence(rng, 40, letters["bb"]), None, "s", "i"), (102, "123", "aa", "s", "i")]
+    found = {r.doc_id: r.lang for r in identify_language(spark, spark.createDataFrame(rows + odd, SCHEMA), "").collect()}
+    assert found == {k: lang for k, _, lang, *_ in rows} | {100: "aa", 101: "bb"}
+
+
 def test_leaks_are_found_with_new_numbers_and_names(spark):
     item = "A farmer named Tomas sells 12 apples for 3 dollars each and gives 12 pears to his old neighbour Tomas before noon"
     rng = random.Random(6)
