@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,3 +40,33 @@ def read_encoder(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int], dict[s
         raise ValueError(f"{path} is not a plain byte-level BPE with ids in merge order")
     ranks = {bytes(letters[c] for c in token): rank for token, rank in vocab.items() if token not in special}
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special), ranks, special
+
+
+class ByteEncoder:
+    """Ids of any text under a byte-level BPE in JSON form.
+
+    tiktoken is the faster of two libraries that give the same ids, but refuses
+    texts with a million spaces in a row; these go to the other one.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self.fast, self.ranks, self.special = read_encoder(path)
+        self.sizes = np.zeros(max([*self.ranks.values(), *self.special.values()]) + 1, np.int64)
+        for token, rank in self.ranks.items():
+            self.sizes[rank] = len(token)
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str, special: bool = False) -> np.ndarray:
+        """Ids of a text; ``special`` tells whether special tokens inside it count
+        as such or are plain text."""
+        try:
+            if special:
+                return self.fast.encode_to_numpy(text, allowed_special="all")
+            return self.fast.encode_to_numpy(text, allowed_special=set(), disallowed_special=())
+        except ValueError:
+            self.slow.encode_special_tokens = not special
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framekit.llm.bpe import read_encoder
+from framekit.llm.bpe import ByteEncoder
 from framekit.llm.shared import cut_lineage
 
 DIVES = 12  # complete packings that the search tries at most
@@ -158,11 +158,11 @@ def pack_documents(
 
 def _cutter(tokenizer: str, capacity: int, end_id: int):
     def run(batches):
-        encoder, _, _ = read_encoder(tokenizer)
+        encoder = ByteEncoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py() or "", special=True), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for k, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start : start + (capacity if k else first)]

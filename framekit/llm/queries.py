@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framekit.llm.alignment import align_tokenizers
 from framekit.llm.credentials import known_credentials, learn_formats, secret_scan
+from framekit.llm.filter_audit import audit_filters, text_facts
 from framekit.llm.host_trust import judge_pages
 from framekit.llm.hypervectors import language_of, learn_languages
 from framekit.llm.identifiers import personal_data
@@ -18,6 +20,7 @@ from framekit.llm.packing import pack_documents
 from framekit.llm.prefix_tokens import prefix_counts
 from framekit.llm.shared import read_table
 from framekit.llm.templates import find_leaks
+from framekit.llm.word_quality import learn_quality, learn_word_vectors, quality_of
 
 MOST_TOKENS = 1024
 
@@ -85,3 +88,35 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of shingles and the component of near-duplicates it is in."""
     return jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common filters remove in every order, by language.
+
+    A: few words; B: repeated words; C: many capitals; D: symbols; E: copies.
+    """
+    facts = text_facts(read_table(spark, tables_dir, "documents"), keep=("lang",))
+    marks = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(facts.join(marks, "doc_id", "left"), filters, F.col("lang"), losses)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = learn_quality(docs, labels.where(~held_out), learn_word_vectors(docs))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer lie over each document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))

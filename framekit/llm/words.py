@@ -16,10 +16,15 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
-# ASCII letters in lower case, white space (space, \t \n \v \f \r) as 0.
-SPACED = np.arange(256, dtype=np.uint8)
+# White space (space, \t \n \v \f \r) as 0. The character NUL belongs to words;
+# it is 255, which no text in UTF-8 has.
+CASED = np.arange(256, dtype=np.uint8)
+CASED[0] = 255
+CASED[[32, 9, 10, 11, 12, 13]] = 0
+
+# The same, with ASCII letters in lower case.
+SPACED = CASED.copy()
 SPACED[65:91] += 32
-SPACED[[32, 9, 10, 11, 12, 13]] = 0
 
 # The same, with every ASCII character but letters and digits as 0.
 ALNUM = SPACED.copy()
