@@ -20,77 +20,97 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from framekit.llm.bpe import PATTERN, read_encoder
+from framekit.llm.bpe import PATTERN, ByteEncoder
 
 KEPT_WORDS = 300_000  # words whose counts a task remembers
 KEPT_PREFIXES = 600_000  # beginnings of words that it remembers
 SHORT = 24  # bytes of the longest of these
 
+State = tuple[int, bytes, bytes]  # tokens of a prefix, the last one, and the change of the count at each byte
+
 
 class PrefixCounter:
     """Token counts of all prefixes under one byte-level BPE file."""
 
     def __init__(self, tokenizer: str):
-        self.encoder, self.ranks, special = read_encoder(tokenizer)
-        self.longest = max(map(len, self.ranks))
+        self.encoder = ByteEncoder(tokenizer)
+        self.ranks, special = self.encoder.ranks, self.encoder.special
+        self.reach: dict[bytes, int] = {}  # length of the longest token with these last three bytes
+        for token in self.ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+        self.encode = self.encoder.fast._encode_single_piece
         self.words = regex.compile(PATTERN)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.known: dict[bytes, tuple[int, bytes]] = {}  # count and last token
         self.apart = lru_cache(1 << 18)(self._apart)
         self.word = lru_cache(KEPT_WORDS)(self._word)
+        self.known: dict[bytes, State] = {b"": (0, b"", b"")}
 
     def _apart(self, left: bytes, right: bytes) -> bool:
         """Does the encoder keep these two tokens, side by side, as they are?"""
-        tokens = self.encoder._encode_single_piece(left + right)
+        tokens = self.encode(left + right)
         return tokens == ([self.ranks[left], self.ranks[right]] if left else [self.ranks[right]])
 
+    def _prefixes(self, data: bytes) -> State:
+        """The state of ``data``, worked out from its longest known prefix on."""
+        ranks, apart, known, size = self.ranks, self.apart, self.known, len(data)
+        if len(known) > KEPT_PREFIXES:
+            known.clear()
+            known[b""] = 0, b"", b""
+        end = min(size, SHORT)
+        while data[:end] not in known:
+            end -= 1
+        state = known[data[:end]]
+        longer: dict[int, tuple[int, bytes]] = {}  # counts and last tokens of prefixes too long to keep
+        steps = bytearray(state[2])
+        for end in range(end + 1, size + 1):
+            for start in range(max(0, end - self.reach.get(data[max(0, end - 3) : end], 3)), end):
+                token = data[start:end]
+                if token in ranks:
+                    before = longer[start] if start > SHORT else known[data[:start]]
+                    if apart(before[1], token):
+                        break
+            steps.append((before[0] + 1 - state[0]) & 255)
+            if end <= SHORT:
+                state = known[data[:end]] = before[0] + 1, token, bytes(steps)
+            else:
+                state = longer[end] = before[0] + 1, token
+        return state[0], state[1], bytes(steps)
+
     def _word(self, word: str) -> tuple[bytes, int, bool]:
         """Changes of the count at each character of a word, their sum, and
         whether the word is white space."""
         data = word.encode()
-        counts, last, ends = [0], [b""], []
-        ranks, apart, known = self.ranks, self.apart, self.known
-        if len(known) > KEPT_PREFIXES:
-            known.clear()
-        size = len(data)
-        for end in range(1, size + 1):
-            prefix = data[:end] if end <= SHORT else None
-            state = known.get(prefix)
-            if state is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = data[start:end]
-                    if token in ranks and apart(last[start], token):
-                        state = counts[start] + 1, token
-                        break
-                if prefix:
-                    known[prefix] = state
-            counts.append(state[0])
-            last.append(state[1])
-            if end == size or data[end] & 0xC0 != 0x80:
-                ends.append(state[0])
+        total, _, steps = self._prefixes(data)
+        if len(data) > len(word):
+            whole, change = bytearray(), 0
+            for step, after in zip(steps, data[1:] + b" "):
+                change += step
+                if after & 0xC0 != 0x80:  # the last byte of a character
+                    whole.append(change & 255)
+                    change = 0
+            steps = bytes(whole)
         if word in ("'ll", "'re", "'ve"):  # no contraction yet at its second letter
-            ends[1] = 2
-        return bytes([(b - a) & 255 for a, b in zip([0, *ends], ends)]), ends[-1], word.isspace()
+            steps = bytes([1, 1, 255])
+        return steps, total, word.isspace()
 
     def _plain(self, text: str) -> bytes:
-        parts, blank, owed = [], None, 0
-        for word in self.words.findall(text):
-            steps, total, is_blank = self.word(word)
-            if owed or (blank is not None and word[0].isspace()):
-                steps = np.frombuffer(steps, np.int8).tolist()
-                steps[0] += owed
-                owed = 0
-                if blank is not None and word[0].isspace():
-                    # A text that ends here has all this white space as one word.
-                    change = self.word(blank + word[0])[1] - self.word(blank)[1] - self.word(word[0])[1]
-                    steps[0] += change
-                    if len(steps) > 1:
-                        steps[1] -= change
-                    else:
-                        owed = -change
-                steps = np.array(steps, np.int8).tobytes()
-            parts.append(steps)
-            blank = word if is_blank else None
+        words = self.words.findall(text)
+        found = list(map(self.word, words))
+        parts = [x[0] for x in found]
+
+        def add(word: int, place: int, change: int) -> None:
+            steps = bytearray(parts[word])
+            steps[place] = (steps[place] + change) & 255
+            parts[word] = bytes(steps)
+
+        for k in [k for k, x in enumerate(found[:-1], 1) if x[2] and words[k][0].isspace()]:
+            # A text that ends at this word's first character has all the white space as one word.
+            change = self.word(words[k - 1] + words[k][0])[1] - found[k - 1][1] - self.word(words[k][0])[1]
+            add(k, 0, change)
+            if len(words[k]) > 1:
+                add(k, 1, -change)
+            elif k + 1 < len(words):
+                add(k + 1, 0, -change)
         return b"".join(parts)
 
     def changes(self, text: str) -> bytes:
@@ -103,7 +123,7 @@ class PrefixCounter:
             parts.append(self._plain(before))
             # Until it is complete, a special token is text like any other.
             tail = "".join(self.words.findall(before)[-2:])
-            counts = [len(self.encoder.encode_ordinary(tail + match[0][:k])) for k in range(len(match[0]))]
+            counts = [len(self.encoder.encode(tail + match[0][:k])) for k in range(len(match[0]))]
             parts.append(np.diff([*counts, counts[0] + 1]).astype(np.int8).tobytes())
             start = match.end()
         return b"".join([*parts, self._plain(text[start:])])

@@ -41,7 +41,7 @@ def test_words_are_those_of_a_plain_split():
     for words in batch_words(pa.array(texts)):
         for doc, a, b in zip(words.doc, words.start, words.end):
             seen[words.first + doc].append(words.data[a:b].tobytes().decode())
-    assert seen == [[w for w in re.split("[\x20\x09-\x0d\x00]+", t or "") if w] for t in texts]
+    assert seen == [[w for w in re.split("[\x20\x09-\x0d]+", t or "") if w] for t in texts]
 
 
 def _components(texts):
@@ -64,7 +64,7 @@ def _components(texts):
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(1)
-    texts = [t for t in ODD if t != "\x00 \x1c"]
+    texts = list(ODD)
     for _ in range(8):
         words = sentence(rng, rng.randrange(4, 120)).split()
         for edits in (0, 0, 1, 2, 3, 5):
