@@ -17,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog_checks, decoding, encoding, monitoring, requests, tables, upkeep, user
+from .plans import catalog_checks, decoding, encoding, monitoring, repair, requests, tables, upkeep, user
 from .plans.common import DEFAULT_CLIENT
 from .streaming import jobs
 
@@ -35,6 +35,8 @@ JOBS = {
     "quarantine_fail_fast": upkeep.first_failures,
     "erase_customer_records": upkeep.erased_records,
     "restore_archived_topics": upkeep.restored_records,
+    "add_tier_to_transcoded": repair.add_tier_to_transcoded,
+    "repair_transcoded_topic": repair.repair_transcoded_topic,
     "check_json_contract": decoding.check_json_contract,
     "archive_topic_to_table": decoding.archive_topic_table,
     "archive_json_topic_to_table": decoding.archive_json_topic_table,

@@ -69,12 +69,14 @@ def _parsed(text: Column, schema: JsonRecordSchema) -> Column:
     return F.from_json(text, ddl)
 
 
-def _kind(v: Column) -> Column:
-    """Variant type family: absent (SQL null), null, string, integer, decimal,
-    double, boolean, object, array."""
+def _kind(v: Column, present: Column) -> Column:
+    """Variant type family: absent, null, string, integer, decimal, double,
+    boolean, object, array. Only an object with a repeated key (or an array that
+    holds one) is ``present`` and yet has no variant."""
     s = F.schema_of_variant(v)
     return (
-        F.when(v.isNull(), F.lit("absent"))
+        F.when(~present, F.lit("absent"))
+        .when(v.isNull(), F.lit("object"))
         .when(s == F.lit("VOID"), F.lit("null"))
         .when(s == F.lit("STRING"), F.lit("string"))
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
@@ -93,7 +95,7 @@ def _one_value(text: Column) -> Column:
     A JSON reader stops after the first value, so the text is read inside an
     array and inside an object: whatever follows the value breaks one of them.
     """
-    strict = {"allowSingleQuotes": "false"}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
     held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", strict)
     return F.coalesce((F.size(listed) == 1) & held["_corrupt_record"].isNull(), F.lit(False))
@@ -110,6 +112,22 @@ def _numbers_as_text(text: Column) -> Column:
     return F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
 
 
+def _number(written: Column) -> tuple[Column, Column]:
+    """A JSON number's value truncated toward zero, null beyond 32 bits, and
+    whether it has no fractional part. Both are read from its digits, so no
+    rounding takes place."""
+    part = lambda k: F.regexp_extract(written, r"^(-?)([0-9]+)(?:[.]([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", k)
+    digits = F.concat(part(2), part(3))
+    significant = F.ltrim(digits, F.lit("0"))
+    power = F.when(part(4) == "", 0).otherwise(
+        F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), -(1 << 31)).otherwise((1 << 31) - 1)))
+    places = F.length(part(2)) + power.cast("long") - (F.length(digits) - F.length(significant))  # digits before the point
+    few = F.least(F.greatest(places, F.lit(0)), F.lit(11)).cast("int")
+    whole = F.when((significant == "") | (places <= 0), 0).when(places <= 10, F.concat(part(1), F.rpad(F.substring(significant, F.lit(1), few), few, "0")).try_cast("int"))
+    after = F.when(places <= 0, significant).when(places < F.length(significant), F.substring(significant, places.cast("int") + 1, F.length(significant)))
+    return whole, F.coalesce(F.ltrim(after, F.lit("0")) == "", F.lit(True))
+
+
 def json_shape(text: Column) -> tuple[Column, Column, Column]:
     """(is_json, keys, is_object) of JSON text; keys is null for what isn't an object."""
     is_json = _one_value(text)
@@ -126,7 +144,15 @@ def _staged(df: DataFrame, text: Column, schema: JsonRecordSchema, prefix: str)
         f"{prefix}__keys": keys,
         f"{prefix}__json": is_json,
     })
-    return df.withColumns({f"{prefix}__k_{f.name}": _kind(F.col(f"{prefix}__v").getField(f.name)) for f in schema.fields})
+    kinds = {}
+    for f in schema.fields:
+        v, column = F.col(f"{prefix}__v").getField(f.name), F.col(f"{prefix}__keys")
+        times = F.coalesce(F.size(column) - F.size(F.array_remove(column, f.name)), F.lit(0))
+        # A repeated field keeps an earlier value if the last one has no variant.
+        last = F.from_json(text, f"`{f.name}` string").getField(f.name)
+        hidden = (times > 1) & last.rlike(r"^[{\[]") & ~v.cast("string").eqNullSafe(last)
+        kinds[f"{prefix}__k_{f.name}"] = F.when(hidden, F.lit("object")).otherwise(_kind(v, times > 0))
+    return df.withColumns(kinds)
 
 
 def _scratch(df: DataFrame, prefix: str) -> list[str]:
@@ -154,9 +180,7 @@ def bind_json(df: DataFrame, text: Column, schema: JsonRecordSchema, *, allow_ex
         # Only rows that hold such a number parse the text again.
         written = F.from_json(quoted, f"`{f.name}` string").getField(f.name)
         if f.kind == "integer":
-            whole = F.regexp_extract(written, r"^-?[0-9]+", 0).try_cast("int")
-            as_num = F.when(k == "integer", F.try_variant_get(fv, "$", "int")).when(
-                written.rlike("[eE]"), F.try_variant_get(fv, "$", "int")).otherwise(whole)
+            as_num = F.when(k == "integer", F.try_variant_get(fv, "$", "int")).otherwise(_number(written)[0])
             txt = fv.cast("string")
             as_text = F.when(txt.rlike(_INT_TEXT), txt.try_cast("int"))
             default = F.lit(f.default).cast("int") if f.has_default else F.lit(None).cast("int")
@@ -175,6 +199,7 @@ def bind_json(df: DataFrame, text: Column, schema: JsonRecordSchema, *, allow_ex
                 F.when(k == "absent", default)
                 .when(k == "null", F.lit(None).cast("string"))
                 .when(k == "string", fv.cast("string"))
+                .when((k == "integer") & (F.to_json(fv) == "0"), written)  # 0 or -0
                 .when(k.isin("integer", "boolean"), F.to_json(fv))
                 .when(k.isin("decimal", "double"), F.coalesce(written, F.to_json(fv)))
             )
@@ -203,16 +228,13 @@ def json_violations(df: DataFrame, text: Column, schema: JsonRecordSchema, prefi
     extra:F. Null never has the right type; an integer is a number without a
     fractional part."""
     df = _staged(df, text, schema, prefix)
-    v, keys = F.col(f"{prefix}__v"), F.col(f"{prefix}__keys")
+    keys, quoted = F.col(f"{prefix}__keys"), _numbers_as_text(text)
     items = []
     for f in schema.fields:
-        fv = v.getField(f.name)
         k = F.col(f"{prefix}__k_{f.name}")
         if f.kind == "integer":
-            dec_txt = fv.cast("string")
-            whole_dec = ~dec_txt.contains(".") | dec_txt.rlike(r"\.0*$")
-            dbl = F.try_variant_get(fv, "$", "double")
-            right = (k == "integer") | ((k == "decimal") & whole_dec) | ((k == "double") & (dbl == F.floor(dbl)))
+            written = F.from_json(quoted, f"`{f.name}` string").getField(f.name)
+            right = F.when(k.isin("decimal", "double"), _number(written)[1]).otherwise(k == "integer")
         elif f.kind == "string":
             right = k == "string"
         elif f.kind == "boolean":
