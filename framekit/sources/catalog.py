@@ -2,8 +2,7 @@
 
 The catalog is a registry, one row per subject version, and does not grow with
 the data. A plan needs its schemas while it is being built (they become Column
-expressions), so the catalog is read once on the driver, after a check that it
-is registry-sized.
+expressions), so the catalog's distinct rows are read on the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions import avro_schema as A
 from ..functions.json_binding import JsonRecordSchema, parse_json_schema
+from .topics import file_stream
 
 CATALOG = T.StructType([
     T.StructField("schema_id", T.IntegerType()),
@@ -89,6 +89,11 @@ def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG).parquet(path)
 
 
+def read_catalog_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Registered schemas as they arrive in the catalog's folder."""
+    return file_stream(spark, path, CATALOG, None)
+
+
 def load_catalog(spark: SparkSession, path: str) -> SchemaCatalog:
     """Read the registry table at ``path`` into a SchemaCatalog."""
     df = read_catalog_table(spark, path).select("schema_id", "subject", "version", "schema_type", "schema_text")

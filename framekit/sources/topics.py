@@ -63,7 +63,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return len(found) == 1 and found[0][0].rstrip("/").endswith(path.split(":", 1)[-1].lstrip("/"))
 
 
-def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     """A file stream over ``path``: a folder of parquet files, or one file,
     which is read through its folder with a name filter."""
     reader = spark.readStream.schema(schema)
@@ -82,7 +82,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """An archived topic as a stream of raw records in the envelope schema."""
-    return _stream(spark, path, ENVELOPE, max_files)
+    return file_stream(spark, path, ENVELOPE, max_files)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +92,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Landed request bodies as a stream."""
-    return _stream(spark, path, REQUESTS, max_files)
+    return file_stream(spark, path, REQUESTS, max_files)
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:

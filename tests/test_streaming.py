@@ -283,9 +283,8 @@ def test_export_quarantine_and_migration_streams(spark, tables, scratch):
     cat = table_path(tables, "schema_catalog")
     out, ckpt = os.path.join(scratch, "export"), os.path.join(scratch, "ckpt-export")
     _run(jobs.export_lines_stream(spark, src, cat, out, ckpt, available_now=True, max_files=1))
-    # Copies landing in different batches each give a line: compare distinct lines.
-    lines = {r.value for r in spark.read.text(os.path.join(out, "lines")).collect()}
-    assert lines == {r.line for r in decoding.export_decoded_json_lines(spark, tables).collect()}
+    lines = [r.value for r in spark.read.text(os.path.join(out, "lines")).collect()]
+    assert sorted(lines) == sorted(r.line for r in decoding.export_decoded_json_lines(spark, tables).collect())
 
     qout, qckpt = os.path.join(scratch, "q"), os.path.join(scratch, "ckpt-q")
     _run(jobs.quarantine_stream(spark, src, cat, qout, qckpt, available_now=True, max_files=1))
