@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framekit.llm.alignment import align_tokenizers
-from framekit.llm.credentials import known_credentials, learn_formats, secret_scan
+from framekit.llm.credentials import character_pairs, known_credentials, learn_formats, secret_scan
 from framekit.llm.filter_audit import audit_filters, text_facts
 from framekit.llm.host_trust import judge_pages
 from framekit.llm.hypervectors import language_of, learn_languages
@@ -33,7 +33,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's secrets, by keyword, by prefix and by format."""
     docs = read_table(spark, tables_dir, "documents")
-    automaton = learn_formats(known_credentials(docs))
+    automaton = learn_formats(known_credentials(docs), character_pairs(docs))
     return docs.select("doc_id", secret_scan(F.col("text"), automaton).alias("found")).select("doc_id", "found.*")
 
 

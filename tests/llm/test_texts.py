@@ -1,9 +1,13 @@
 """Text operators on small tables made up for these tests."""
 
+import argparse
+import hashlib
+import inspect
 import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import identify_language
-from framekit.llm.credentials import base_spans, format_score, known_credentials, learn_formats, mask_secrets, secret_scan
+from framekit.llm.credentials import base_spans, character_pairs, format_score, known_credentials, learn_formats, mask_secrets, secret_scan
 from framekit.llm.hypervectors import language_of, learn_languages
 from framekit.llm.identifiers import personal_data
 from framekit.llm.jaccard_join import jaccard_components
@@ -114,6 +118,18 @@ def test_packing_holds_every_token_once(spark):
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_packed_pieces_hold_the_library_ids(spark):
+    docs = table(spark, [*ODD, " " * 2_000_000 + "a", "see <|endoftext|> here"])
+    library = Tokenizer.from_file(TOKENIZER)
+    want = {}
+    for r in docs.collect():
+        ids = [*library.encode(r.text or "", add_special_tokens=False).ids, 2]
+        starts = [0, *range(len(ids) % 1024 or 1024, len(ids), 1024)]
+        for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+            want[r.doc_id, k] = (a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in pack_documents(docs, TOKENIZER).collect()} == want
+
+
 def test_packing_needs_the_fewest_sequences_of_small_cases():
     assert sum(n for _, n in pack_lengths({6: 2, 4: 2, 5: 2}, 10)) == 3
     assert sum(n for _, n in pack_lengths({7: 3}, 10)) == 3
@@ -207,6 +223,7 @@ def test_formats_of_known_secrets_are_found_elsewhere(spark):
     assert sum(r.f.n_assign for r in rows) == 200
     assert rows[200].f.spans == f"format:4:{4 + len(alone)}" and rows[200].m == "see <secret> there"
     assert all(r.f.spans == "" for r in rows[201:])
+    assert learn_formats(known_credentials(docs.limit(0)), character_pairs(docs.limit(0))) is None
     assert learn_formats([]) is None and base_spans("token: abc") == []
 
 
@@ -223,6 +240,42 @@ def test_short_dotted_and_long_secrets_are_found(spark, sizes):
     assert rows[1].m == "see file.<secret>" or len(sizes) > 1
 
 
+@pytest.mark.parametrize("letters, size", [("abcdefghijklmnopqrstuvwxyz", 16), ("abcdefghijklmnopqrstuvwxyz0123456789", 13), ("ABCDEFabcdefXYZxyz0123456789+/", 40)])
+def test_names_in_code_are_no_secrets(spark, letters, size):
+    # Credentials made up for the test; the names are those of Python's own modules.
+    rng = random.Random(21)
+    key = lambda: "".join(rng.choices(letters, k=size))
+    hidden = [key() for _ in range(100)]
+    code = [inspect.getsource(module) for module in (argparse, inspect, random)] + ["Section12Introduction internationalization2024"]
+    docs = table(spark, [*[f"token: {key()}" for _ in range(300)], *[f"see {x} there" for x in hidden], *code, key() * 100_000])
+    automaton = learn_formats(known_credentials(docs), character_pairs(docs))
+    rows = docs.where("doc_id >= 300").select("text", secret_scan(F.col("text"), automaton)["spans"].alias("spans")).collect()
+    found = [any(s.startswith("format:") for s in r.spans.split(",")) for r in rows if r.text.startswith("see ")]
+    assert sum(found) > 85
+    taken = [r.text[int(a) : int(b)] for r in rows if r.text in code for kind, a, b in (s.split(":") for s in r.spans.split(",") if s) if kind == "format"]
+    assert len(taken) <= 3, taken
+
+
+def test_base_secrets_equal_a_plain_search(spark):
+    # Text made up for the test.
+    rng = random.Random(22)
+    parts = ["token", "PassWord", "api_key", "apikey", "secret", "=", ":", " ", "'", '"', "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "xyz", "/+", "é", "\n", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1000)]
+    kinds = {
+        "assign": r"""(password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "AKIA[A-Z0-9]+",
+        "hex": "[0-9a-f]+",
+    }
+    for r in table(spark, [*texts, *texts[:5], *ODD]).select("text", secret_scan(F.col("text"), None).alias("f")).collect():
+        want = []
+        for order, (kind, pattern) in enumerate(kinds.items()):
+            for m in re.finditer(pattern, r.text or "", re.I | re.A if kind == "assign" else 0):
+                if len(m[2] if kind == "assign" else m[0]) >= {"assign": 6, "access": 20, "hex": 24}[kind]:
+                    want.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+        want = ",".join(w for *_, w in sorted(want))
+        assert (r.f.spans, r.f.base_sha256) == (want, hashlib.sha256(want.encode()).hexdigest())
+
+
 def test_patterns_find_unseen_identifiers(spark):
     # Numbers made up for the test.
     texts = [f"text {k} please call phone +1 (202) 555-01{k:02d} now" for k in range(40)]
