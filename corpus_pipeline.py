@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framekit.llm.credentials import known_credentials, learn_formats, mask_secrets
+from framekit.llm.credentials import character_pairs, known_credentials, learn_formats, mask_secrets
 from framekit.llm.hypervectors import UNKNOWN, language_of, learn_languages
 from framekit.llm.jaccard_join import jaccard_components
 from framekit.llm.packing import pack_documents
@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the secrets inside texts; the documents stay."""
-    masked = mask_secrets(F.col("text"), learn_formats(known_credentials(docs)))
+    masked = mask_secrets(F.col("text"), learn_formats(known_credentials(docs), character_pairs(docs)))
     changed = docs.withColumn("text", masked)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
