@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import argparse
 import sys
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from .plans import catalog_checks, decoding, encoding, monitoring, repair, requests, tables, upkeep, user
 from .plans.common import DEFAULT_CLIENT
-from .streaming import jobs
+from .streaming.topic_jobs import TOPIC_JOBS
 
 # Job name -> function of (spark, tables_dir), one per batch job.
 JOBS = {
@@ -94,17 +93,6 @@ JOBS = {
 }
 
 
-# Streaming job name -> function of (spark, source, catalog, out, checkpoint)
-# and the options that it takes.
-STREAMS = {
-    "ingest": (jobs.ingest_stream, ("topic",)),
-    "transcode": (jobs.transcode_stream, ("source_topic", "topic", "client")),
-    "relay": (jobs.relay_stream, ("source_topic", "topic")),
-    "json_tail": (partial(jobs.tail_stream, kind="json"), ("topic",)),
-    "key_value_tail": (partial(jobs.tail_stream, kind="key_value"), ("topic",)),
-}
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="framekit")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -115,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("out_dir")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "text"])
     stream = sub.add_parser("stream", help="start one streaming job")
-    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("name", choices=sorted(TOPIC_JOBS))
     stream.add_argument("source", help="folder in which the requests or the topic's records arrive")
     stream.add_argument("catalog", help="the schema catalog table")
     stream.add_argument("out_dir")
@@ -123,6 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--source-topic", help="topic whose subjects the source's values have")
     stream.add_argument("--topic", help="topic that is written, or printed; its subjects are TOPIC-key and TOPIC-value")
     stream.add_argument("--client", help=f"client named in the transcoder's keys (default {DEFAULT_CLIENT})")
+    stream.add_argument("--group", help="consumer group for which the job commits its positions (OUT_DIR/commits)")
     stream.add_argument("--max-files", type=int, help="most files in a micro-batch")
     stream.add_argument("--once", action="store_true", help="stop when all that has arrived is done")
     args = parser.parse_args(argv)
@@ -144,8 +133,8 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def _stream(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
-    start, takes = STREAMS[args.name]
-    named = {k: getattr(args, k) for k in ("source_topic", "topic", "client") if getattr(args, k) is not None}
+    start, takes, _ = TOPIC_JOBS[args.name]
+    named = {k: getattr(args, k) for k in ("source_topic", "topic", "client", "group") if getattr(args, k) is not None}
     if not set(named) <= set(takes):
         parser.error(f"{args.name} takes only: {', '.join(takes)}")
     spark = SparkSession.builder.appName(f"framekit-{args.name}").getOrCreate()

@@ -16,19 +16,19 @@ def write_deduplicated(df: DataFrame, path: str) -> None:
     dedupe_records(df).write.mode("overwrite").partitionBy("partition").parquet(path)
 
 
-def fail_on_first(quarantined: DataFrame) -> None:
-    """Stop the job at the first failing record, with its coordinates and
-    reason in the error; return quietly when nothing failed."""
-    msg = F.format_string("undecodable %s at partition %d offset %d: %s",
-                          F.col("side"), F.col("partition"), F.col("offset"), F.col("reason"))
-    quarantined.select(F.raise_error(msg).alias("failed")).write.format("noop").mode("overwrite").save()
+def fail_on_first(quarantined: DataFrame, topic: str) -> None:
+    """Stop the job if any record of ``topic`` failed, with the coordinates, side
+    and reason of the first one of a partition in the error."""
+    first = quarantined.groupBy("partition").agg(F.min(F.struct("offset", "side", "reason")).alias("f")).select("partition", "f.*")
+    msg = F.format_string("undecodable %s of topic %s at partition %d offset %d: %s", F.col("side"), F.lit(topic), F.col("partition"), F.col("offset"), F.col("reason"))
+    first.select(F.raise_error(msg).alias("failed")).write.format("noop").mode("overwrite").save()
 
 
-def write_quarantine(quarantined: DataFrame, path: str, fail_fast: bool = False) -> None:
+def write_quarantine(quarantined: DataFrame, path: str, fail_fast: bool = False, topic: str = "ingested") -> None:
     """Write the quarantine table of (partition, offset, side, reason, raw),
     or with ``fail_fast`` stop at the first failing record instead."""
     if fail_fast:
-        fail_on_first(quarantined)
+        fail_on_first(quarantined, topic)
         return
     quarantined.write.mode("overwrite").parquet(path)
 

@@ -168,12 +168,9 @@ def test_ingest_stream_matches_batch_and_quarantines(spark, tables, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert topic.count() == want.count()
     assert quarantined.count() + want.count() == bound.count()
-    # The counter continues across batches: every bound request takes one of
-    # 1..N once; records rejected for a null field leave their number unused.
+    # The counter continues across batches: every bound request takes a number.
     numbered = bound.filter("error is null").count()
-    offsets = [r.offset for r in topic.select("offset").collect()]
-    assert len(set(offsets)) == len(offsets)
-    assert min(offsets) >= 1 and max(offsets) <= numbered
+    _assert_log(topic)
     counts = spark.read.parquet(os.path.join(out, "counts"))
     assert counts.agg(F.sum("requests")).first()[0] == numbered
 
@@ -270,7 +267,7 @@ def test_writers(spark, tables, scratch):
     write_quarantine(q, os.path.join(scratch, "q"))
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == q.count()
     if q.count():
-        with pytest.raises(Exception, match="undecodable"):
+        with pytest.raises(Exception, match=r"undecodable (key|value) of topic ingested at partition \d"):
             write_quarantine(q, os.path.join(scratch, "q2"), fail_fast=True)
     lines = decoding.export_decoded_json_lines(spark, tables)
     write_json_lines(lines, q, os.path.join(scratch, "export"))
