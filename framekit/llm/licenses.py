@@ -40,7 +40,7 @@ NOTICES = [
 ]
 
 RARE = 12  # words that a file looks up for each notice
-AGREE = 0.6  # share of the notice's places with these words that must agree on its beginning
+AGREE = 0.6  # share of the notice's places with these words that must agree on its beginning; words that a file lacks count against it
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -102,8 +102,10 @@ class Index:
         for notice in self.notices:
             if not held[notice.key].all():
                 continue
-            rare = [w for w in notice.places if held[w]][:RARE]
-            begins = [np.subtract.outer(known[which == w], notice.places[w]).ravel() for w in rare]
+            rare = list(notice.places)[:RARE]
+            begins = [np.subtract.outer(known[which == w], notice.places[w]).ravel() for w in rare if held[w]]
+            if not begins:
+                continue
             starts, agree = np.unique(np.concatenate(begins), return_counts=True)
             share = agree / sum(len(notice.places[w]) for w in rare)
             for k in np.flatnonzero(share >= AGREE).tolist():

@@ -210,6 +210,17 @@ def test_every_notice_of_a_text_is_found(spark):
     assert row.f.labels.split(",") == sorted({label for label, _, _ in NOTICES})
 
 
+def test_labels_do_not_depend_on_unrelated_text(spark):
+    rng = random.Random(23)
+    own = [("acme", "acme public licence", "This file may be copied by anyone who keeps the Acme Public Licence beside it and names the authors")]
+    near = ["We use the Acme Public Licence.", own[0][2], " ".join(own[0][2].split()[:16])]
+    more = " This text may be copied by the authors, who keep a file beside it. "
+    docs = table(spark, [*near, *[more + sentence(rng) + more + t + more for t in near]])
+    counts = word_counts(docs, notices=own)
+    rows = docs.select("doc_id", license_scan(F.col("text"), counts, notices=own)["labels"].alias("labels")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["", "acme", "acme"] * 2
+
+
 def test_formats_of_known_secrets_are_found_elsewhere(spark):
     # Credentials made up for the test.
     rng = random.Random(7)
