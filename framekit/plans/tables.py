@@ -32,15 +32,15 @@ def latest_per_key_winners(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame) -> DataFrame:
-    """The latest value of each (partition, key); a tombstone deletes the key."""
-    return latest_per_key_winners(df).filter(F.col("value").isNotNull())
+def live_values(winners: DataFrame) -> DataFrame:
+    """Winning records whose key no tombstone deleted."""
+    return winners.filter(F.col("value").isNotNull())
 
 
 def latest_value_per_key(spark: SparkSession, base: str) -> DataFrame:
     """A compacted view of the ingested topic: the latest value per key and
     partition."""
-    return latest_per_key(C.avro_topic(spark, base).select("partition", "key", "offset", "value", "timestamp"))
+    return live_values(latest_per_key_winners(C.avro_topic(spark, base)))
 
 
 def profile_events(decoded: DataFrame) -> DataFrame:
@@ -62,16 +62,16 @@ def profile_winners(events: DataFrame) -> DataFrame:
         "__w.first_name", "__w.last_name", "__w.tier")
 
 
-def latest_profiles(events: DataFrame) -> DataFrame:
+def live_profiles(winners: DataFrame) -> DataFrame:
     """Customers whose winning event is not a delete, with that event's names
     and tier."""
-    return profile_winners(events).filter(~F.col("deleted")).select(
+    return winners.filter(~F.col("deleted")).select(
         "customer_id", "first_name", "last_name", "tier", F.col("timestamp").alias("updated_at"), "partition", "offset")
 
 
 def upsert_customer_profiles(spark: SparkSession, base: str) -> DataFrame:
     """The latest decoded names and tier per customer id."""
-    return latest_profiles(profile_events(decoded_ingested(spark, base)))
+    return live_profiles(profile_winners(profile_events(decoded_ingested(spark, base))))
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:

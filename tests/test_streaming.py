@@ -250,7 +250,7 @@ def test_bind_and_audit_streams(spark, tables, scratch):
     _run(jobs.audit_stream(spark, asrc, table_path(tables, "schema_catalog"), aout, ackpt, "transcoded", available_now=True))
     from framekit.plans import user
 
-    lines = sorted(r.value for r in spark.read.text(os.path.join(aout, "log")).collect())
+    lines = sorted(r.value for r in spark.read.text(os.path.join(aout, "transcoded")).collect())
     want_lines = sorted(r.line for r in user.audit_topic_records(spark, tables).filter("topic = 'transcoded'").collect())
     assert lines == want_lines
 
