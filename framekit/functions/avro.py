@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import binary as B
-from .avro_rows import decode_rows
+from .avro_rows import decode_rows, encode_rows
 from .avro_schema import Field, Primitive, Record, Union, resolves, spark_type
 from .fence import fence
 
@@ -304,19 +304,28 @@ def _zigzag_varint(n: int) -> bytes:
             return bytes(out)
 
 
+def _built_in(t) -> bool:
+    """Whether built-in functions can write values of type ``t``."""
+    return isinstance(t, Primitive) and not t.logical and t.name not in ("float", "double")
+
+
 def encode_field(value: Column, t) -> Column:
     """Avro binary of one field value of type ``t`` (null in a non-null type
-    gives null, which the caller reports)."""
+    gives null, which the caller reports). Types that built-in functions can't
+    write are written in Arrow batches."""
     if isinstance(t, Union):
         null_idx = next((k for k, b in enumerate(t.branches) if _is_null(b)), None)
         others = [(k, b) for k, b in enumerate(t.branches) if not _is_null(b)]
-        if len(others) != 1:
-            raise NotImplementedError("unions of several non-null types")
+        if len(others) != 1 or not _built_in(others[0][1]):
+            written = encode_rows(value, t)
+            return written if null_idx is None else F.coalesce(written, F.lit(bytearray(_zigzag_varint(null_idx))))
         k, bt = others[0]
         some = F.concat(F.lit(bytearray(_zigzag_varint(k))), encode_field(value, bt))
         if null_idx is None:
             return some
         return F.when(value.isNull(), F.lit(bytearray(_zigzag_varint(null_idx)))).otherwise(some)
+    if not _built_in(t):
+        return encode_rows(value, t)
     name = t.name
     if name == "null":
         return F.lit(bytearray())
@@ -328,9 +337,7 @@ def encode_field(value: Column, t) -> Column:
         return B.avro_string_bytes(value.cast("string"))
     if name == "bytes":
         return F.concat(B.avro_int_bytes(F.octet_length(value), 5), value)
-    if name == "boolean":
-        return F.when(value, F.lit(bytearray(b"\x01"))).when(~value, F.lit(bytearray(b"\x00")))
-    raise NotImplementedError(f"Avro type {name} is not supported by the expression encoder")
+    return F.when(value, F.lit(bytearray(b"\x01"))).when(~value, F.lit(bytearray(b"\x00")))
 
 
 def encode_avro(values: dict[str, Column], schema, schema_id: int) -> tuple[Column, Column]:
