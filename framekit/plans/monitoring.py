@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import binary as B
 from ..functions.render import utc_date, utc_minute
 from ..operators.decode import decode_json_column, dedupe_records, json_contract_column
+from ..operators.deliveries import hourly_deliveries
 from ..operators.offsets import flag_late, offset_gaps, pending_counts, resume_positions as latest_commits
 from ..operators.sketches import frequent_items
 from ..operators.topk import top_k_per_group
@@ -219,6 +220,12 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
                       F.coalesce(F.col("pending"), F.lit(0)).alias("pending"))
 
 
+def monitor_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Per consumer group, topic and hour: records produced, read and read again,
+    and how long they waited."""
+    return hourly_deliveries(C.both_topics(spark, base).select("topic", "partition", "offset", "timestamp"), C.commits(spark, base))
+
+
 def flag_late_records(spark: SparkSession, base: str, bound_seconds: int = 10) -> DataFrame:
     """Event-time watermark per partition and whether each record is late."""
     df = dedupe_records(C.avro_topic(spark, base).select("topic", "partition", "offset", "timestamp"))
