@@ -51,6 +51,7 @@ class Field:
     type: object
     has_default: bool = False
     default: object = None
+    aliases: tuple = ()
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ def _parse(node, namespace, names):
                 raise SchemaError("duplicate field")
             seen.add(rf["name"])
             ftype = _parse(rf["type"], inner_ns, names)
-            fields.append(Field(rf["name"], ftype, "default" in rf, rf.get("default")))
+            fields.append(Field(rf["name"], ftype, "default" in rf, rf.get("default"), tuple(rf.get("aliases") or ())))
         rec = Record(full, tuple(fields))
         names[full] = rec
         return rec
