@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog_checks, decoding, encoding, monitoring, repair, requests, tables, upkeep, user
+from .plans import catalog_checks, contract_draft, decoding, dry_run, encoding, monitoring, publishing, repair, requests, tables, upkeep, user
 from .plans.common import DEFAULT_CLIENT
 from .streaming.topic_jobs import TOPIC_JOBS
 
@@ -50,6 +50,7 @@ JOBS = {
     "transcode_to_json_topic": encoding.transcode_to_json_topic,
     "relay_avro_topic": encoding.relay_avro_topic,
     "assign_key_partitions": encoding.assign_key_partitions,
+    "publish_tables_as_topics": publishing.publish_tables,
     "bind_request_defaults": requests.bind_request_defaults,
     "number_requests": requests.number_requests,
     "renumber_customer_ids": requests.renumber_customer_ids,
@@ -57,6 +58,7 @@ JOBS = {
     "ingest_requests": requests.ingest_requests,
     "requests_end_to_end": requests.requests_end_to_end,
     "duplicate_request_report": requests.duplicate_request_report,
+    "draft_request_contract": contract_draft.draft_request_contract,
     "request_rejection_summary": requests.request_rejection_summary,
     "drop_replayed_records": tables.drop_replayed_records,
     "latest_value_per_key": tables.latest_value_per_key,
@@ -79,10 +81,12 @@ JOBS = {
     "flag_late_records": monitoring.flag_late_records,
     "resume_positions": monitoring.resume_positions,
     "consumer_lag": monitoring.consumer_lag,
+    "monitor_deliveries": monitoring.monitor_deliveries,
     "reconcile_topics": monitoring.reconcile_topics,
     "key_value_consistency_check": monitoring.key_value_consistency_check,
     "partition_assignment_check": monitoring.partition_assignment_check,
     "resolve_subject_ids": catalog_checks.resolve_subject_ids,
+    "dry_run_schema_change": dry_run.dry_run_schema_change,
     "catalog_consistency_check": catalog_checks.catalog_consistency_check,
     "schema_compatibility_check": catalog_checks.schema_compatibility_check,
     "audit_topic_records": user.audit_topic_records,
