@@ -34,7 +34,7 @@ def catalog():
 # (framed hex, expected (first_name, last_name, customer_id) read as version 1, or error).
 # Made up for the test, including the deliberately broken frames and payloads.
 VALUE_VECTORS = [
-    ("00000000010641646" "10A4279726F6EA68BB09909", ("Ada", "Byron", 1234567891)),
+    ("0000000001064164610A4279726F6EA68BB09909", ("Ada", "Byron", 1234567891)),
     ("0000000001000000", ("", "", 0)),
     ("0000000001085A6FC3AB06E69D8E01", ("Zoë", "李", -1)),
     ("000000000102410242FEFFFFFF0F", ("A", "B", 2147483647)),
