@@ -3,7 +3,8 @@
 A commit says that the group has read the offsets from its last commit up to this
 one. Offsets are cut at every commit and into slices of fixed size. The records
 between two cuts were read alike by each group, so they are counted once, and only
-these counts meet the commits.
+these counts meet the commits. A read that spans many cuts, as after a reset, meets
+them as a few large blocks of offsets, not one by one.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .materialize import materialize
+
 LOG = ["topic", "partition"]
 # Offsets in a slice. A slice is one task's ordered work.
 SLICE = 1 << 14
 HOUR = 3_600_000_000
+# Block sizes, as powers of two: each block holds eight of the next smaller size.
+BLOCKS = range(0, 63, 3)
 
 
 def _slice(offset: Column) -> Column:
@@ -52,18 +57,44 @@ def _stretches(records: DataFrame, cuts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.sum(F.pmod("time", F.lit(HOUR))).alias("past_hour"), F.min("time").alias("earliest"))
 
 
+def _blocks(done: DataFrame) -> DataFrame:
+    """How often, and when first, each group read a whole block of offsets.
+
+    Every read is cut into the largest blocks that fit, so each of its offsets is in
+    one of them and their number grows with the logarithm of its length.
+    """
+    start, end = F.col("start"), F.col("end")
+    parts = []
+    for bits in BLOCKS:
+        low, high = -F.shiftright(-start, bits), F.shiftright(end, bits)
+        # What the next larger blocks take, counted in blocks of this size.
+        taken = -F.shiftright(-start, bits + 3) * 8, F.shiftright(end, bits + 3) * 8
+        larger = (taken[0] < taken[1]) if bits < BLOCKS[-1] else F.lit(False)
+        for first, stop in ((low, F.when(larger, taken[0]).otherwise(high)), (F.when(larger, taken[1]).otherwise(high), high)):
+            parts.append(F.struct(F.lit(bits).alias("bits"), first.alias("first"), stop.alias("stop")))
+    parts = F.explode(F.filter(F.array(*parts), lambda p: p["first"] < p["stop"]))
+    found = done.select("group_id", *LOG, "at", parts.alias("part"))
+    found = found.select("group_id", *LOG, "at", "part.bits", F.explode(F.sequence("part.first", F.col("part.stop") - 1)).alias("block"))
+    return found.groupBy("group_id", *LOG, "bits", "block").agg(F.count(F.lit(1)).alias("times"), F.min("at").alias("first"))
+
+
+def _times_read(places: DataFrame, done: DataFrame) -> DataFrame:
+    """How often, and when first, each group read the offset ``from`` of each place."""
+    around = F.array(*[F.struct(F.lit(bits).alias("bits"), F.shiftright("from", bits).alias("block")) for bits in BLOCKS])
+    around = places.select(*LOG, "from", F.explode(around).alias("around")).select(*LOG, "from", "around.*")
+    return around.join(_blocks(done), [*LOG, "bits", "block"]).groupBy("group_id", *LOG, "from").agg(
+        F.sum("times").alias("times"), F.unix_micros(F.min("first")).alias("first"))
+
+
 def hourly_deliveries(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For each group, topic of its commits and UTC hour of the topic's records: how
     many there are, how many the group read, how often in all, and the mean and
     greatest seconds from a record's timestamp to the first time it was read."""
     done = reads(commits)
     cuts = done.select(*LOG, F.explode(F.array("start", "end")).alias("offset")).distinct()
-    stretches = _stretches(records, cuts)
-
-    slices = F.explode(F.sequence(_slice(F.col("start")), _slice(F.col("end") - 1)))
-    met = stretches.join(done.withColumn("slice", slices), [*LOG, "slice"]).filter("start <= `from` and `from` < end")
-    each = met.groupBy("group_id", *LOG, "from", "hour", "records", "past_hour", "earliest").agg(
-        F.count(F.lit(1)).alias("times"), F.unix_micros(F.min("at")).alias("first"))
+    # Few rows, which are needed three times; the records are read once for them.
+    stretches = materialize(_stretches(records, cuts))
+    each = stretches.join(_times_read(stretches.select(*LOG, "from").distinct(), done), [*LOG, "from"])
     waited = (F.col("first") - F.col("hour")).cast("decimal(20,0)") * F.col("records") - F.col("past_hour")
     delivered = each.groupBy("group_id", "topic", "hour").agg(
         F.sum("records").alias("delivered"), F.sum(F.col("records") * F.col("times")).alias("reads"),

@@ -58,6 +58,17 @@ def test_deliveries_with_resets_and_gaps(spark):
     check(found, by_hand(records, commits))
 
 
+def test_reads_across_wide_gaps(spark):
+    """A read may span any number of offsets, however few of them are records."""
+    last = 2**61
+    records = [("a", 0, o, START) for o in (5, 2**40 + 7, last)]
+    commits = [("x", "a", 0, o, START + timedelta(seconds=s)) for s, o in enumerate((3, 2**40, last + 1, 6, last))]
+    found = hourly_deliveries(
+        spark.createDataFrame(records, "topic string, partition int, offset long, timestamp timestamp"),
+        spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset long, committed_at timestamp"))
+    assert [tuple(r)[3:] for r in found.collect()] == [(3, 3, 4, pytest.approx(5 / 3), 2.0)]
+
+
 def test_deliveries_of_the_archives(spark, tables):
     read = lambda name, *columns: [tuple(r) for r in spark.read.parquet(table_path(tables, name)).select(*columns).collect()]
     records = [r for t in ("avro_topic", "json_topic") for r in read(t, "topic", "partition", "offset", "timestamp")]
