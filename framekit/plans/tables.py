@@ -124,8 +124,9 @@ def log_end_offsets(df: DataFrame) -> DataFrame:
 def from_offsets(df: DataFrame, start: DataFrame) -> DataFrame:
     """Rows at or after their partition's start offset; partitions without
     a start are read from their first offset. ``start`` has one row per
-    partition; adaptive execution broadcasts it once its size is known."""
-    joined = df.join(start, "partition", "left")
+    partition and goes to the records: dealt out by partition, they would meet
+    in a few large tasks."""
+    joined = df.join(F.broadcast(start), "partition", "left")
     return joined.filter(F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))).select(*ENVELOPE_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from framekit.functions.avro import with_avro
 from framekit.operators.decode import decode_avro_column, decode_json_column
+from framekit.plans.tables import from_offsets
 from framekit.sources.catalog import Entry, SchemaCatalog
 
 V2 = ('{"type":"record","name":"R","fields":[{"name":"customer_id","type":"int"},'
@@ -43,3 +44,19 @@ def test_decoders_need_no_shuffle_and_no_python(spark):
     r = enc.first()
     assert (r.customer_id, r.first_name, r.error) == (1, "B", None)
     assert bytes(r.again) == bytes(r.value)
+
+
+def test_records_stay_where_they_are_when_start_offsets_apply(spark):
+    """A partition's records would not fit one task; its start offset fits all."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    records = spark.range(10).selectExpr("cast(null as binary) key", "cast(null as binary) value", "'a' topic", "cast(id % 2 as int) partition", "id offset",
+                                         "current_timestamp() timestamp", "0 timestampType", "cast(null as array<struct<key:string,value:binary>>) headers")
+    starts = spark.createDataFrame([(1, 7)], "partition int, __start long")
+    try:
+        spark.conf.set(key, "-1")
+        kept = from_offsets(records, starts)
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert {r.offset for r in kept.collect()} == {0, 2, 4, 6, 7, 8, 9}
+    finally:
+        spark.conf.set(key, before)
