customer_history: find runs with one shuffle of the events

Symptom: customer_history shuffled 781 MB for 2.0 million records that take 0.07 GB as Parquet, about eleven times what it read.
Evidence: Most customers have one event a minute, so the table of (customer, minute) cells was as large as the events, and five joins and eight aggregations each shuffled one of them again.
Fix: Windows find the runs inside each cell after one shuffle of the events; only a cell's first and last run, which may go on in another minute, are then shuffled by customer. No joins are left.
Effect: at 1 GB of input CPU 1324 -> 648 s, shuffle 7.88 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 5856 -> 3045 s, shuffle 47.41 -> 15.80 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 1328 -> 824 s, shuffle 7.88 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -2,10 +2,9 @@
 
 A plain window over each key would sort all of a key's events in one task,
 and one customer may hold a large share of all events. Events are therefore
-cut into (key, time slice) cells: run starts are found inside each cell, and
-what crosses a cell edge (the previous cell's last attributes, the events
-before a cell's first start, the next start's time) travels through a table
-with one row per cell, whose windows per key see one row per slice.
+cut into (key, time slice) cells, and runs are found inside each cell. Only the
+first and the last run of a cell can go on in another cell, so these alone meet
+in a window per key, which sees at most two rows per slice.
 """
 
 from __future__ import annotations
@@ -20,56 +19,39 @@ from .materialize import materialize
 SLICE_SECONDS = 60
 
 
-def _same(a: F.Column, b: F.Column, attrs: list[str]) -> F.Column:
-    return reduce(lambda x, y: x & y, [a.getField(n).eqNullSafe(b.getField(n)) for n in attrs])
+def _joined(rows: DataFrame, group: list[str], ts: str, order: list[str], attrs: list[str]) -> DataFrame:
+    """``rows`` of each ``group``, with neighbours of equal ``attrs`` made one.
+
+    A row stands for ``events`` events from ``ts`` on. Its ``valid_to`` is null
+    unless a row that is not among ``rows`` follows it; then nothing is joined
+    to it. The result's ``__before`` counts the group's events before the row.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    # Single columns, not a struct of them: Spark would build that before the shuffle.
+    rows = rows.withColumns({f"__prev_{c}": F.lag(c).over(w) for c in ["valid_to", *attrs]} | {
+        "__before": F.coalesce(F.sum("events").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "__all": F.sum("events").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    unchanged = reduce(lambda x, y: x & y, [F.col(a).eqNullSafe(F.col(f"__prev_{a}")) for a in attrs])
+    starts = rows.filter((F.col("__before") == 0) | F.col("__prev_valid_to").isNotNull() | ~unchanged)
+    # When the run before this one ended.
+    starts = starts.withColumn("__end", F.coalesce("__prev_valid_to", ts))
+    return starts.select(
+        *group, ts, *attrs, "__before", F.lead("__end").over(w).alias("valid_to"),
+        (F.coalesce(F.lead("__before").over(w), F.col("__all")) - F.col("__before")).alias("events"))
 
 
 def validity_runs(events: DataFrame, key: str, ts: str, order: list[str], attrs: list[str],
                   slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One row per run of events of ``key`` (in ``order``, which starts with
     ``ts``) whose ``attrs`` are equal, nulls equal: key, attrs, valid_from,
-    valid_to (the next run's valid_from, null for the last) and events."""
-    sig = F.struct(*[F.col(a) for a in attrs])
-    e = events.withColumns({"__s": F.floor(F.unix_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)), "__sig": sig})
-    w = Window.partitionBy(key, "__s").orderBy(*order)
-    e = e.withColumns({"__pos": F.row_number().over(w), "__prev": F.lag("__sig").over(w)})
-
-    cells = e.groupBy(key, "__s").agg(
-        F.count(F.lit(1)).alias("__cnt"),
-        F.max(F.struct(*[F.col(c) for c in order], F.col("__sig"))).getField("__sig").alias("__last"))
-    per_key = Window.partitionBy(key).orderBy("__s")
-    cells = cells.withColumn("__prev_last", F.lag("__last").over(per_key))
-
-    e = e.join(cells.select(key, "__s", "__prev_last", "__cnt"), [key, "__s"])
-    first_in_cell = F.col("__pos") == 1
-    is_start = F.when(first_in_cell, F.col("__prev_last").isNull() | ~_same(F.col("__sig"), F.col("__prev_last"), attrs)) \
-        .otherwise(~_same(F.col("__sig"), F.col("__prev"), attrs))
-    # The run starts feed several branches below; write them once.
-    starts = materialize(e.filter(is_start).select(key, "__s", "__pos", "__cnt", ts, *attrs))
-    cells = materialize(cells.select(key, "__s", "__cnt"))
-    ws = Window.partitionBy(key, "__s").orderBy("__pos")
-    starts = starts.withColumns({"__next_pos": F.lead("__pos").over(ws), "__next_ts": F.lead(ts).over(ws)})
-
-    firsts = starts.groupBy(key, "__s").agg(F.min(F.struct("__pos", ts)).alias("__first"))
-    slices = cells.join(firsts, [key, "__s"], "left")
-    has_start = F.col("__first").isNotNull().cast("long")
-    lead_count = F.coalesce(F.col("__first.__pos") - 1, F.col("__cnt"))
-    upto = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = per_key.rowsBetween(1, Window.unboundedFollowing)
-    slices = slices.withColumns({
-        "__g": F.sum(has_start).over(upto),
-        "__lead": lead_count,
-        "__next_first": F.first(F.col("__first").getField(ts), ignorenulls=True).over(after),
-    })
-    # Events before a cell's first start (or a whole cell without one) extend
-    # the last run of the nearest earlier cell that has a start.
-    carry = slices.groupBy(key, (F.col("__g") - has_start).alias("__g")).agg(F.sum("__lead").alias("__carry"))
-    slices = slices.select(key, "__s", "__g", "__next_first").join(carry, [key, "__g"], "left")
-
-    runs = starts.join(slices, [key, "__s"])
-    events_in_run = F.when(F.col("__next_pos").isNotNull(), F.col("__next_pos") - F.col("__pos")) \
-        .otherwise(F.col("__cnt") - F.col("__pos") + 1 + F.coalesce(F.col("__carry"), F.lit(0)))
-    return runs.select(
-        key, *attrs, F.col(ts).alias("valid_from"),
-        F.coalesce(F.col("__next_ts"), F.col("__next_first")).alias("valid_to"),
-        events_in_run.cast("long").alias("events"))
+    valid_to (the next run's valid_from, null for the last) and events. Events
+    without a key or time are left out."""
+    e = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        key, *order, *attrs, F.floor(F.unix_micros(F.col(ts)) / F.lit(slice_seconds * 1_000_000)).alias("__s"),
+        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(1).cast("long").alias("events"))
+    # Two branches below read the runs of the cells; write them once.
+    runs = materialize(_joined(e, [key, "__s"], ts, order, attrs).withColumnRenamed("__before", "__place"))
+    at_edge = (F.col("__place") == 0) | F.col("valid_to").isNull()
+    across = _joined(runs.filter(at_edge), [key], ts, ["__s", "__place"], attrs)
+    columns = [key, *attrs, F.col(ts).alias("valid_from"), "valid_to", "events"]
+    return runs.filter(~at_edge).select(*columns).unionByName(across.select(*columns))

@@ -80,7 +80,7 @@ def customer_history(spark: SparkSession, base: str) -> DataFrame:
     df = decoded_ingested(spark, base, distinct=True)
     events = df.filter(F.col("value").isNotNull() & F.col("error").isNull()).select(
         "customer_id", "timestamp", "partition", "offset", "first_name", "last_name", "tier")
-    # The run detection reads the events several times; decode them once.
+    # Decoding costs the most here; a repeated task of the run detection reads its result.
     events = materialize(events)
     runs = validity_runs(events, "customer_id", "timestamp", ["timestamp", "partition", "offset"],
                          ["first_name", "last_name", "tier"])

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from framekit.operators import history
 from framekit.operators.history import validity_runs
+from framekit.operators.materialize import materialize
 from framekit.operators.numbering import number_rows
 from framekit.operators.offsets import flag_late, offset_gaps
 from framekit.operators.topk import top_k_per_group
@@ -128,6 +130,43 @@ def test_validity_runs(spark, slice_seconds):
     assert got == sorted(_brute_runs(events), key=repr)
 
 
+HISTORY = "customer_id int, timestamp timestamp, partition int, offset long, tier string"
+
+
+def _tier_runs(spark, events):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(cid, None if s is None else start + dt.timedelta(seconds=s), 0, offset, tier) for offset, (cid, s, tier) in enumerate(events)]
+    df = spark.createDataFrame(rows, HISTORY)
+    return validity_runs(df, "customer_id", "timestamp", ["timestamp", "partition", "offset"], ["tier"])
+
+
+def _in_seconds(runs):
+    since = lambda t: t and (t - dt.datetime(2026, 3, 2)).total_seconds()
+    return sorted(((r.customer_id, since(r.valid_from), since(r.valid_to), r.tier, r.events) for r in runs.collect()), key=repr)
+
+
+def test_validity_runs_shuffle_the_events_and_the_edges_of_their_cells_only(spark, monkeypatch):
+    plans = []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(history, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    plans.append(plan_of(_tier_runs(spark, [(1, 0, "a"), (1, 70, "b")])))
+    assert sum(p.count("Exchange ") for p in plans) == 2
+    assert not any("Join" in p for p in plans)
+
+
+def test_validity_runs_across_cells(spark):
+    # Equal first and last tiers of a minute with another between them, then two
+    # whole minutes in which the last one goes on.
+    events = [(1, 0, "a"), (1, 1, "b"), (1, 2, "a"), (1, 65, "a"), (1, 66, "a"), (1, 130, "a"), (1, 131, None), (1, 200, None)]
+    assert _in_seconds(_tier_runs(spark, events)) == [
+        (1, 0.0, 1.0, "a", 1), (1, 1.0, 2.0, "b", 1), (1, 131.0, None, None, 2), (1, 2.0, 131.0, "a", 4)]
+
+
+def test_validity_runs_leave_out_events_without_key_or_time(spark):
+    assert _in_seconds(_tier_runs(spark, [(None, 0, "a"), (None, 1, "b"), (2, 5, None), (3, None, "a")])) == [(2, 5.0, None, None, 1)]
+    assert _in_seconds(_tier_runs(spark, [])) == []
+
+
 def test_customer_history_counts_every_event(spark, tables):
     hist = tbl.customer_history(spark, tables)
     decoded = monitoring.decoded_ingested(spark, tables, distinct=True).filter("value is not null and error is null")
